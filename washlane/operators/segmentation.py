@@ -28,7 +28,10 @@ def plan_mix(subscription: DataFrame, plan: DataFrame, formatted: bool = True) -
                 .agg(F.countDistinct("customer_id").alias("total_customer")))
     share = round_ratio(F.col("total_customer") * 100, F.sum("total_customer").over(Window.partitionBy()))
     out = per_plan.select("plan_name", "total_customer", share.alias("ratio"))
-    return out if not formatted else out.select("plan_name", "total_customer", percent_label("ratio").alias("ratio"))
+    if not formatted:
+        return out
+    # plain number text, leading zero kept: '52.80%', '0.50%'
+    return out.select("plan_name", "total_customer", F.concat(F.col("ratio").cast("string"), F.lit("%")).alias("ratio"))
 
 
 def visit_frequency_segments(customer: DataFrame, subscription: DataFrame, plan: DataFrame, visit: DataFrame,
