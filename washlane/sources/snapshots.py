@@ -1,0 +1,54 @@
+"""Tables kept as committed snapshots, so that merges can be re-run and resumed.
+
+A table root holds snapshot folders ``snap-<version>-<token>`` and a commit log
+``_log/<version>``. A snapshot becomes visible only once its log entry is
+written, which Spark's file committer makes all-or-nothing. A job stopped
+half-way leaves an uncommitted folder that readers ignore; running it again
+starts from the last committed snapshot.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType())])
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """(version, path) of the last committed snapshot, or (0, None) for an empty table."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/_log/*")
+        row = log.agg(F.max(F.struct("version", "path")).alias("last")).first()
+    except Exception as exc:  # the log folder does not exist yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return 0, None
+        raise
+    if row is None or row["last"] is None:
+        return 0, None
+    return int(row["last"]["version"]), row["last"]["path"]
+
+
+def read_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The last committed snapshot of the table at ``root`` (empty if none)."""
+    _, path = latest_snapshot(spark, root)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def commit_snapshot(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> int:
+    """Write ``df`` as the next snapshot of the table at ``root`` and commit it; returns its version."""
+    version, _ = latest_snapshot(spark, root)
+    version += 1
+    path = f"{root}/snap-{version:08d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    spark.createDataFrame([(version, path)], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        f"{root}/_log/{version:08d}")
+    return version

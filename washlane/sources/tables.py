@@ -68,9 +68,10 @@ def write_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists"
 
 def read_written_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read a table written by ``write_table``; the partition column is dropped."""
-    df = spark.read.schema(SCHEMAS[name].add(MONTH_PARTITION, T.StringType()) if "month_of" in LAYOUT.get(name, {})
-                           else SCHEMAS[name]).parquet(path)
-    return df.select(*SCHEMAS[name].fieldNames())
+    schema = SCHEMAS[name]
+    if "month_of" in LAYOUT.get(name, {}):
+        schema = T.StructType([*schema.fields, T.StructField(MONTH_PARTITION, T.StringType(), True)])
+    return spark.read.schema(schema).parquet(path).select(*SCHEMAS[name].fieldNames())
 
 
 def coerce_to_schema(rows: DataFrame, name: str) -> DataFrame:
