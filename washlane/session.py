@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,7 +63,4 @@ def job_folder(spark: SparkSession, job: str) -> str:
     Each run writes to its own folder, so runs never overwrite each other and
     nothing outside the run's own folder is ever removed.
     """
-    folder = f"{checkpoint_root(spark)}/washlane/{job}/{uuid.uuid4().hex}"
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    return f"{checkpoint_root(spark)}/washlane/{job}/{uuid.uuid4().hex}"
