@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +32,34 @@ def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     return df.select(*SCHEMAS[name].fieldNames())
 
 
-def read_tables(spark: SparkSession, folder: str, names=TABLES, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All (or some) tables of a folder holding ``<name>.parquet`` files or folders."""
-    return {name: read_table(spark, name, table_path(folder, name, fmt), fmt) for name in names}
+class TableFolder(Mapping):
+    """The tables of one folder, each scanned only when first asked for.
+
+    Creating a DataFrame lists its files, so a job that needs three tables
+    should not pay for twelve.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names=TABLES, fmt: str = "parquet"):
+        self._spark, self._folder, self._names, self._fmt = spark, folder, tuple(names), fmt
+        self._cache: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._cache:
+            self._cache[name] = read_table(self._spark, name, table_path(self._folder, name, self._fmt), self._fmt)
+        return self._cache[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_tables(spark: SparkSession, folder: str, names=TABLES, fmt: str = "parquet") -> TableFolder:
+    """All (or some) tables of a folder holding ``<name>.parquet`` files or folders, read lazily."""
+    return TableFolder(spark, folder, names, fmt)
 
 
 def with_layout_columns(df: DataFrame, name: str) -> DataFrame:
