@@ -51,10 +51,8 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """NULLs in the required non-key columns; one scan per table."""
-    frames = [
-        _per_row_violations(tables[t], t, {f"{t}_{c}_not_null": F.col(c).isNull() for c in cols})
-        for t, cols in NOT_NULL.items() if t in tables
-    ]
+    frames = [_per_row_violations(tables[t], t, not_null_rules(t)) for t in TABLES
+              if t in tables and not_null_rules(t)]
     return _union(frames)
 
 
@@ -64,6 +62,24 @@ def check_violations(tables: dict[str, DataFrame], as_of) -> DataFrame:
     Rules: gender exactly 'M' or 'F'; born at least 18 years before ``as_of``;
     plan cap one of the allowed caps; active flag 0 or 1; rating 1 to 5.
     """
+    frames = [_per_row_violations(tables[t], t, check_rules(t, as_of)) for t in TABLES
+              if t in tables and check_rules(t, as_of)]
+    return _union(frames)
+
+
+def length_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Text longer (in characters) than its declared column length."""
+    frames = [_per_row_violations(tables[t], t, length_rules(t)) for t in TABLES if t in tables and length_rules(t)]
+    return _union(frames)
+
+
+def not_null_rules(table: str) -> dict[str, F.Column]:
+    """Constraint name -> 'row breaks it' for the required columns of ``table``."""
+    return {f"{table}_{c}_not_null": F.col(c).isNull() for c in NOT_NULL.get(table, ())}
+
+
+def check_rules(table: str, as_of) -> dict[str, F.Column]:
+    """Constraint name -> 'row breaks it' for the check rules of ``table`` (NULL passes)."""
     adult_by = add_months(as_date(as_of), -18 * 12)
     rules = {
         "wash_customer": {
@@ -76,17 +92,12 @@ def check_violations(tables: dict[str, DataFrame], as_of) -> DataFrame:
         "subscription": {"subscription_is_active_check": ~F.col("is_active").between(0, 1)},
         "visit": {"visit_rating_check": ~F.col("rating").between(1, 5)},
     }
-    frames = [_per_row_violations(tables[t], t, r) for t, r in rules.items() if t in tables]
-    return _union(frames)
+    return rules.get(table, {})
 
 
-def length_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Text longer (in characters) than its declared column length."""
-    frames = [
-        _per_row_violations(tables[t], t, {f"{t}_{c}_length": F.char_length(c) > n for c, n in limits.items()})
-        for t, limits in MAX_LENGTH.items() if t in tables
-    ]
-    return _union(frames)
+def length_rules(table: str) -> dict[str, F.Column]:
+    """Constraint name -> 'row breaks it' for the declared text lengths of ``table``."""
+    return {f"{table}_{c}_length": F.char_length(c) > n for c, n in MAX_LENGTH.get(table, {}).items()}
 
 
 def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -132,11 +143,46 @@ def all_violations(tables: dict[str, DataFrame], as_of) -> DataFrame:
 
 
 def integrity_summary(tables: dict[str, DataFrame], as_of) -> DataFrame:
-    """Number of violations per (table, rule) across all audits; unbroken rules are absent."""
-    return (all_violations(tables, as_of).groupBy("table_name", "constraint_name")
-            .agg(F.count(F.lit(1)).alias("violations")))
+    """Number of violations per (table, rule) across all audits; unbroken rules are absent.
+
+    Counts only, so no violation row is materialised. The not-null, check and
+    length rules of a table are counted in one aggregation over one scan. The
+    keys of all tables are counted in one shuffle, tagged by table. All foreign
+    keys are checked in one anti join: every child's references, reduced to
+    per-value counts, against the tagged keys of every parent.
+    """
+    present = [t for t in TABLES if t in tables]
+    frames = []
+    for table in present:
+        rules = {**not_null_rules(table), **check_rules(table, as_of), **length_rules(table)}
+        if rules:
+            counted = tables[table].agg(*[F.count(F.when(broken, 1)).alias(name) for name, broken in rules.items()])
+            frames.append(counted.select(F.explode(F.array(*[
+                F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
+                         F.col(name).alias("violations")) for name in rules])).alias("r")).select("r.*"))
+    keys = _union([tables[t].select(F.lit(t).alias("table_name"), F.col(primary_key(t)).alias("k")) for t in present])
+    frames.append(keys.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("k").isNull() | (F.col("_n") > 1))
+                  .groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+                  .select("table_name", F.concat("table_name", F.lit("_pkey")).alias("constraint_name"),
+                          "violations"))
+    checked = [fk for fk in FOREIGN_KEYS if fk[0] in tables and fk[2] in tables]
+    if checked:
+        refs = _union([tables[c].where(F.col(col).isNotNull()).select(
+            F.lit(c).alias("table_name"), F.lit(f"{c}_{col}_fkey").alias("constraint_name"),
+            F.lit(p).alias("parent"), F.col(col).alias("ref_key")) for c, col, p, _ in checked])
+        per_value = (refs.groupBy("table_name", "constraint_name", "parent", "ref_key")
+                     .agg(F.count(F.lit(1)).alias("_n")))
+        parents = _union([tables[p].select(F.lit(p).alias("parent"), F.col(k).alias("ref_key"))
+                          for p, k in sorted({(fk[2], fk[3]) for fk in checked})])
+        frames.append(per_value.join(parents, ["parent", "ref_key"], "left_anti")
+                      .groupBy("table_name", "constraint_name").agg(F.sum("_n").alias("violations")))
+    summary = _union(frames)
+    return summary.select("table_name", "constraint_name", F.col("violations").cast("long")).where(
+        F.col("violations") > 0)
 
 
 def violations_per_table(tables: dict[str, DataFrame], as_of) -> DataFrame:
     """(table_name, violations) for tables with at least one violation."""
-    return all_violations(tables, as_of).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+    return (integrity_summary(tables, as_of).groupBy("table_name")
+            .agg(F.sum("violations").cast("long").alias("violations")))
