@@ -38,6 +38,35 @@ def plan_caps(plan: DataFrame, cap_overrides: dict[int, int] | None = None) -> D
             .withColumn("cap_factor", (F.col("cap_multiple") / F.col("cap")).cast("long")))
 
 
+def with_next(df: DataFrame, group: list[str], bucket: F.Column, order: list[str],
+              values: list[str]) -> DataFrame:
+    """Add ``next_<value>`` columns: the values of the next row of the same group.
+
+    Rows are ordered by ``bucket`` (a coarse key such as the month, which must
+    agree with the order), then ``order``. The window runs per (group, bucket),
+    so a group with a very long history is spread over many tasks; the last
+    row of each bucket then takes the first row of the group's next non-empty
+    bucket, found over one summary row per bucket. NULL group keys form their
+    own groups.
+    """
+    b = "_bucket"
+    rows = df.withColumn(b, bucket)
+    within = Window.partitionBy(*group, b).orderBy(*order)
+    nexts = {f"next_{v}": F.lead(v).over(within) for v in values}
+    rows = rows.withColumns({**nexts, "_pos": F.row_number().over(within), "_has_next": F.lead(F.lit(1)).over(within)})
+    firsts = rows.where(F.col("_pos") == 1).select(*group, b, *[F.col(v).alias(f"_first_{v}") for v in values])
+    across = Window.partitionBy(*group).orderBy(b)
+    firsts = firsts.select(*[F.col(g).alias(f"_g_{g}") for g in group], F.col(b).alias("_g_bucket"),
+                           *[F.lead(f"_first_{v}").over(across).alias(f"_carry_{v}") for v in values])
+    cond = (F.col(b) == F.col("_g_bucket")) & F.col("_has_next").isNull()
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    joined = rows.join(firsts, cond, "left")
+    return joined.select(*df.columns, *[
+        F.when(F.col("_has_next").isNull(), F.col(f"_carry_{v}")).otherwise(F.col(f"next_{v}")).alias(f"next_{v}")
+        for v in values])
+
+
 def multi_vehicle_owners(vehicle: DataFrame, min_vehicles: int = 2) -> DataFrame:
     """``customer_id`` of owners with at least ``min_vehicles`` vehicle rows (NULL excluded)."""
     return (vehicle.where(F.col("customer_id").isNotNull())

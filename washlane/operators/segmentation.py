@@ -13,7 +13,7 @@ from washlane.functions.calendar import (add_months, as_date, date_lit, month_in
 from washlane.functions.numeric import percent_label, round_ratio
 from washlane.functions.text import full_name_strict
 from washlane.operators.behavior import visits_per_subscription
-from washlane.operators.common import multi_vehicle_owners, plan_caps
+from washlane.operators.common import multi_vehicle_owners, plan_caps, with_next
 
 
 def plan_mix(subscription: DataFrame, plan: DataFrame, formatted: bool = True) -> DataFrame:
@@ -103,11 +103,10 @@ def plan_downgrades(customer: DataFrame, subscription: DataFrame, plan: DataFram
     earlier row started in the last ``lookback_months`` months are kept.
     """
     since = add_months(month_start(as_of), -lookback_months)
-    order = Window.partitionBy("customer_id", "vehicle_id").orderBy(
-        month_of("start_date"), "start_date", "subscription_id")
-    paired = (subscription.select("subscription_id", "customer_id", "vehicle_id", "plan_id", "start_date")
-              .withColumn("next_plan_id", F.lead("plan_id").over(order))
-              .withColumn("next_start", F.lead("start_date").over(order))
+    subs = subscription.select("subscription_id", "customer_id", "vehicle_id", "plan_id", "start_date")
+    paired = (with_next(subs, ["customer_id", "vehicle_id"], month_of("start_date"), ["start_date", "subscription_id"],
+                        ["plan_id", "start_date"])
+              .withColumnRenamed("next_start_date", "next_start")
               .where((F.col("next_plan_id") < F.col("plan_id")) & (month_of("start_date") >= date_lit(since))))
     names = plan.select("plan_id", "plan_name")
     next_names = plan.select(F.col("plan_id").alias("next_plan_id"), F.col("plan_name").alias("next_plan_name"))
@@ -122,10 +121,11 @@ def plan_downgrades(customer: DataFrame, subscription: DataFrame, plan: DataFram
 
 def plan_transition_matrix(subscription: DataFrame) -> DataFrame:
     """Moves between plans over consecutive subscriptions of each vehicle, staying included."""
-    order = Window.partitionBy("vehicle_id").orderBy("start_date", "subscription_id")
-    moves = (subscription.where(F.col("vehicle_id").isNotNull() & F.col("plan_id").isNotNull())
-             .select("vehicle_id", "subscription_id", "start_date", F.col("plan_id").alias("from_plan_id"))
-             .withColumn("to_plan_id", F.lead("from_plan_id").over(order))
+    subs = (subscription.where(F.col("vehicle_id").isNotNull() & F.col("plan_id").isNotNull())
+            .select("vehicle_id", "subscription_id", "start_date", F.col("plan_id").alias("from_plan_id")))
+    moves = (with_next(subs, ["vehicle_id"], month_of("start_date"), ["start_date", "subscription_id"],
+                       ["from_plan_id"])
+             .withColumnRenamed("next_from_plan_id", "to_plan_id")
              .where(F.col("to_plan_id").isNotNull()))
     return moves.groupBy("from_plan_id", "to_plan_id").agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("vehicle_id").alias("vehicles"))

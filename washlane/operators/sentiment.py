@@ -63,15 +63,20 @@ def sentiment_label(score: Column) -> Column:
 
 
 def visit_sentiment(visit: DataFrame) -> DataFrame:
-    """Distinct visits with ``sentiment_score`` and ``sentiment`` (positive / neutral / negative)."""
-    v = visit.select("visit_id", "store_id", "rating", "feedback").distinct()
-    return (v.withColumn("sentiment_score", sentiment_score(F.col("feedback")))
-            .withColumn("sentiment", sentiment_label(F.col("sentiment_score"))))
+    """Distinct visits with ``sentiment_score`` and ``sentiment`` (positive / neutral / negative).
+
+    Texts are scored before repeated rows are dropped, so the de-duplicating
+    shuffle carries a score instead of the free text.
+    """
+    score = sentiment_score(F.col("feedback"))
+    scored = visit.select("visit_id", "store_id", "rating", F.col("feedback").isNotNull().alias("has_feedback"),
+                          score.alias("sentiment_score")).distinct()
+    return scored.withColumn("sentiment", sentiment_label(F.col("sentiment_score")))
 
 
 def store_sentiment(visit: DataFrame) -> DataFrame:
     """Per store: visits with feedback, counts and shares by sentiment, mean score and rating."""
-    scored = visit_sentiment(visit).where(F.col("store_id").isNotNull() & F.col("feedback").isNotNull())
+    scored = visit_sentiment(visit).where(F.col("store_id").isNotNull() & F.col("has_feedback"))
     per = scored.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count(F.when(F.col("sentiment") == "positive", 1)).alias("positive"),
