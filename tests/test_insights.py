@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 
 import duckdb
@@ -144,6 +145,23 @@ def test_sentiment_scores_made_up_feedback(spark):
     assert (per_store["visits"], per_store["positive"], per_store["negative"]) == (8, 4, 2)
 
 
+def _brute_force_score(text):
+    toks = re.findall(r"[\w']+|[\u2600-\u27BF\U0001F300-\U0001FAFF]", (text or "").lower())
+    total = 0
+    for i, tok in enumerate(toks):
+        value = sentiment.LEXICON.get(tok, 0)
+        total += -value if i > 0 and toks[i - 1] in sentiment.NEGATORS else value
+    return total
+
+
+def test_sentiment_score_matches_brute_force_on_every_visit(spark, mid_dir):
+    v = read_tables(spark, mid_dir)["visit"].select("visit_id", "feedback").distinct()
+    rows = v.select("visit_id", "feedback", sentiment.sentiment_score(F.col("feedback")).alias("score")).collect()
+    assert rows
+    wrong = [(r["visit_id"], r["feedback"], r["score"]) for r in rows if r["score"] != _brute_force_score(r["feedback"])]
+    assert wrong == []
+
+
 def test_churn_model_beats_base_rate_on_later_periods(spark, mid_dir):
     t = read_tables(spark, mid_dir)
     train_until, test_until = d("2025-01-31"), d("2025-06-11")

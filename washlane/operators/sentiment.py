@@ -45,17 +45,25 @@ def tokens(text: Column) -> Column:
 
 
 def sentiment_score(text: Column) -> Column:
-    """Sum of token polarities, each flipped after a negator; 0 for empty or NULL text."""
-    lexicon = F.create_map(*[x for word, value in LEXICON.items() for x in (F.lit(word), F.lit(value))])
-    negators = F.array(*[F.lit(n) for n in NEGATORS])
-    toks = tokens(F.coalesce(text, F.lit("")))
+    """Sum of token polarities, each flipped after a negator; 0 for empty or NULL text.
 
-    def polarity(tok, i):
-        base = F.coalesce(F.element_at(lexicon, tok), F.lit(0))
-        negated = (i > 0) & F.array_contains(negators, F.element_at(toks, i))
-        return F.when(negated, -base).otherwise(base)
-
-    return F.aggregate(F.transform(toks, polarity), F.lit(0), lambda acc, x: acc + x)
+    One fold over the tokens carries the running sum and the previous token, so
+    the token array is built once per row and read once. Each polarity is one
+    ``isin`` test, which Spark evaluates as a hash-set lookup.
+    """
+    by_value: dict[int, list[str]] = {}
+    for word, value in LEXICON.items():
+        by_value.setdefault(value, []).append(word)
+    start = F.struct(F.lit(0).alias("total"), F.lit("").alias("prev"))
+
+    def step(acc, tok):
+        base = F.lit(0)
+        for value, words in sorted(by_value.items(), reverse=True):
+            base = F.when(tok.isin(*words), F.lit(value)).otherwise(base)
+        signed = F.when(acc["prev"].isin(*NEGATORS), -base).otherwise(base)
+        return F.struct((acc["total"] + signed).alias("total"), tok.alias("prev"))
+
+    return F.aggregate(tokens(F.coalesce(text, F.lit(""))), start, step, lambda acc: acc["total"])
 
 
 def sentiment_label(score: Column) -> Column:
