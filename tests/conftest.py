@@ -36,6 +36,15 @@ def mid_dir() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys, when present."""
+    folder = data_dir("odd")
+    if not Path(folder).exists():
+        pytest.skip("no folder of odd tables")
+    return folder
+
+
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="washlane-scratch-", dir="/tmp")
