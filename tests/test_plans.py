@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from washlane.plans import analytics, reports
+from washlane.plans import analytics, insights, reports
 
 
 def plan_text(df) -> str:
@@ -45,3 +45,9 @@ def test_store_windows_run_on_aggregated_rows(spark, small_dir):
     text = plan_text(df)
     window_at = text.index("Window [")
     assert "HashAggregate" in text[window_at:]
+
+
+def test_heavy_hitter_total_is_a_scalar_not_a_global_window(spark, small_dir):
+    text = plan_text(insights.heavy_hitter_store_days(spark, small_dir))
+    assert "Window" not in text
+    assert "Subquery" in text

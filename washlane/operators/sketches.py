@@ -6,7 +6,7 @@ map-side, so a hot store or month never funnels raw rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from washlane.functions.calendar import month_of
@@ -49,14 +49,13 @@ def approx_visit_quantiles_by_store(visit: DataFrame, accuracy: int = 10_000) ->
 def heavy_hitter_store_days(visit: DataFrame, share: float = 1e-4) -> DataFrame:
     """(store, day) cells holding more than ``share`` of all distinct visits.
 
-    Cells are bounded by stores x days, so one aggregation pass with map-side
-    combining counts every cell exactly; the threshold then needs the total,
-    taken over the (small) cell table. Counts never undercount or overcount.
+    One aggregation pass with map-side combining counts every cell exactly, so
+    counts never undercount or overcount. The total is a scalar subquery over
+    the cell counts: Spark computes it once and filters the cells against the
+    value, so no task ever holds the whole cell table.
     """
     cells = (visit.where(F.col("store_id").isNotNull())
              .select("visit_id", "store_id", F.col("visit_date").cast("date").alias("day")).distinct()
              .groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("visits")))
-    total = F.sum("visits").over(Window.partitionBy())
-    return (cells.withColumn("_total", total)
-            .where(F.col("visits") > F.col("_total") * F.lit(share))
-            .select("store_id", "day", "visits"))
+    total = cells.select(F.sum("visits")).scalar()
+    return cells.where(F.col("visits") > total * F.lit(share)).select("store_id", "day", "visits")
