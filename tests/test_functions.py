@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from washlane.functions.numeric import money_label, percent_label, round_ratio
 from washlane.functions.text import email_key, feedback_key, phone_key, plate_key
-from washlane.operators.common import with_next
+from washlane.operators.common import with_next, with_position
 
 
 def test_round_ratio_is_exact_half_away_from_zero(spark):
@@ -60,3 +60,20 @@ def test_with_next_matches_a_sorted_scan(spark):
         for a, b in zip(members, members[1:] + [None]):
             expect[a[1]] = (b[4], b[1]) if b else (None, None)
     assert len(out) == len(rows) and got == expect
+
+
+def test_with_position_matches_a_sorted_scan(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        group = rng.choice([1, 1, 1, 2, 3, None])
+        month = rng.choice([1, 2, 2, 5, 9, 12])
+        rows.append((group, i, month, rng.randint(1, 28)))
+    df = spark.createDataFrame(rows, "g long, id long, m int, day int")
+    out = with_position(df, ["g"], F.col("m"), ["day", "id"], "pos").collect()
+    expect = {}
+    for group in (1, 2, 3, None):
+        members = sorted((r for r in rows if r[0] == group), key=lambda r: (r[2], r[3], r[1]))
+        expect.update({r[1]: n for n, r in enumerate(members)})
+    assert len(out) == len(rows) and {r.id: r.pos for r in out} == expect
+    assert out[0].asDict().keys() == {"g", "id", "m", "day", "pos"}

@@ -67,6 +67,28 @@ def with_next(df: DataFrame, group: list[str], bucket: F.Column, order: list[str
         for v in values])
 
 
+def with_position(df: DataFrame, group: list[str], bucket: F.Column, order: list[str], name: str) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its group.
+
+    Rows are ordered by ``bucket`` (a coarse key such as the month, which must
+    agree with the order), then ``order``. Positions are numbered per (group,
+    bucket) and offset by the number of the group's rows in earlier buckets,
+    taken over one count row per bucket, so a group with a very long history
+    is spread over many tasks. NULL group keys form their own groups.
+    """
+    b = "_bucket"
+    rows = df.withColumn(b, bucket).withColumn(
+        "_pos", F.row_number().over(Window.partitionBy(*group, b).orderBy(*order)) - 1)
+    earlier = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    counts = (rows.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*[F.col(g).alias(f"_g_{g}") for g in group], F.col(b).alias("_g_bucket"),
+                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    cond = F.col(b).eqNullSafe(F.col("_g_bucket"))
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return rows.join(counts, cond, "inner").select(*df.columns, (F.col("_before") + F.col("_pos")).alias(name))
+
+
 def multi_vehicle_owners(vehicle: DataFrame, min_vehicles: int = 2) -> DataFrame:
     """``customer_id`` of owners with at least ``min_vehicles`` vehicle rows (NULL excluded)."""
     return (vehicle.where(F.col("customer_id").isNotNull())
