@@ -159,3 +159,25 @@ def test_validated_load_refuses_broken_tables(spark, small_dir, scratch_dir):
            for r in maintenance.validated_load(spark, t, f"{scratch_dir}/load", AS_OF).collect()}
     assert out["province"][1] is False and out["payment_method"] == (0, True)
     assert set(out) == set(TABLES)
+
+
+def test_type_violations_of_a_text_delivery(spark):
+    # made-up text rows: clean values with stray spaces, NULLs, and values that do not fit
+    text = spark.createDataFrame([
+        ("1", " 10 ", "3", "2025-07-01 10:00:00", "fine", "5", "good"),
+        ("2", "x", "3", "2025-13-01", "n" * 256, "4.5", "f" * 255),
+        (" 3", None, None, "2025-07-02", None, "", None),
+        ("z", "12345678901234567890", "7", "  2025-07-03 08:30:00 ", "ok", "2", "é" * 256),
+    ], "visit_id string, subscription_id string, vehicle_id string, visit_date string, notes string, "
+       "rating string, feedback string")
+    got = Counter((r["constraint_name"], r["row_key"]) for r in integrity.type_violations(text, "visit").collect())
+    assert got == Counter([("visit_subscription_id_type", 2), ("visit_visit_date_type", 2), ("visit_notes_length", 2),
+                          ("visit_rating_type", 2), ("visit_rating_type", 3), ("visit_visit_id_type", None),
+                          ("visit_feedback_length", None), ("visit_subscription_id_type", None)])
+
+
+def test_amount_over_nineteen_digits_does_not_fit(spark):
+    text = spark.createDataFrame([("1", "9999999999999999999"), ("2", "10000000000000000000"), ("3", "-5")],
+                                 "payment_id string, amount string")
+    got = [(r["constraint_name"], r["row_key"]) for r in integrity.type_violations(text, "payment").collect()]
+    assert got == [("payment_amount_type", 2)]

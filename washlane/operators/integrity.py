@@ -1,4 +1,4 @@
-"""Integrity audits: the schema's key, not-null, check, length and foreign-key rules.
+"""Integrity audits: the schema's key, not-null, check, length, type and foreign-key rules.
 
 Parquet enforces none of these rules, so each audit scans whole tables and
 returns one row per violation as ``(table_name, constraint_name, row_key, ...)``
@@ -12,9 +12,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from washlane.functions.calendar import add_months, as_date, date_lit
-from washlane.sources.schema import ALLOWED_CAPS, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, TABLES, primary_key
+from washlane.sources.schema import ALLOWED_CAPS, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, SCHEMAS, TABLES, primary_key
+from washlane.sources.tables import coerced
 
 VIOLATION_COLUMNS = ("table_name", "constraint_name", "row_key")
 
@@ -23,14 +25,16 @@ def _union(frames: list[DataFrame], empty_like: DataFrame | None = None) -> Data
     return reduce(lambda a, b: a.unionByName(b), frames) if frames else empty_like
 
 
-def _per_row_violations(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFrame:
+def _per_row_violations(df: DataFrame, table: str, rules: dict[str, F.Column],
+                         row_key: F.Column | None = None) -> DataFrame:
     """One row per input row and broken rule, from a single scan of ``df``.
 
     ``rules`` maps constraint names to a boolean column that is true when the
-    row breaks the rule.
+    row breaks the rule; ``row_key`` defaults to the table's primary key.
     """
     names = F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])
-    return (df.select(F.col(primary_key(table)).alias("row_key"),
+    key = F.col(primary_key(table)) if row_key is None else row_key
+    return (df.select(key.alias("row_key"),
                       F.explode(F.filter(names, lambda n: n.isNotNull())).alias("constraint_name"))
             .select(F.lit(table).alias("table_name"), "constraint_name", "row_key"))
 
@@ -73,6 +77,28 @@ def length_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def type_violations(rows: DataFrame, table: str) -> DataFrame:
+    """Values of a text delivery for ``table`` that do not fit their declared types.
+
+    A non-NULL value breaks ``<table>_<column>_type`` when it does not parse as
+    the column's type (so an amount of more than 19 digits breaks DECIMAL(19,0)),
+    and ``<table>_<column>_length`` when text is longer than declared. The rows
+    are checked in one scan before any load; ``row_key`` is the parsed primary
+    key, NULL when the key itself does not parse.
+    """
+    present = set(rows.columns)
+    rules = {}
+    for field in SCHEMAS[table].fields:
+        if field.name not in present:
+            continue
+        raw = F.col(field.name)
+        if not isinstance(field.dataType, T.StringType):
+            rules[f"{table}_{field.name}_type"] = raw.isNotNull() & coerced(rows, field, safe=True).isNull()
+        elif field.name in MAX_LENGTH.get(table, {}):
+            rules[f"{table}_{field.name}_length"] = F.char_length(raw) > MAX_LENGTH[table][field.name]
+    return _per_row_violations(rows, table, rules, coerced(rows, SCHEMAS[table][primary_key(table)], safe=True))
+
+
 def not_null_rules(table: str) -> dict[str, F.Column]:
     """Constraint name -> 'row breaks it' for the required columns of ``table``."""
     return {f"{table}_{c}_not_null": F.col(c).isNull() for c in NOT_NULL.get(table, ())}

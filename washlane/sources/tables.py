@@ -101,26 +101,33 @@ def read_written_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*SCHEMAS[name].fieldNames())
 
 
+def coerced(rows: DataFrame, field: T.StructField, safe: bool = False) -> F.Column:
+    """Column ``field.name`` of ``rows`` cast to the field's declared type.
+
+    Text numbers and dates are trimmed first; text timestamps use
+    'yyyy-MM-dd HH:mm:ss' (a date alone also parses). With ``safe`` a value that
+    does not parse becomes NULL instead of failing the job.
+    """
+    c = F.col(field.name)
+    is_text = isinstance(rows.schema[field.name].dataType, T.StringType)
+    if is_text and isinstance(field.dataType, T.TimestampNTZType) and not safe:
+        c = F.to_timestamp_ntz(F.trim(c))
+    elif is_text and isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.DecimalType, T.DateType,
+                                                 T.TimestampNTZType)):
+        c = F.trim(c)
+    return c.try_cast(field.dataType) if safe else c.cast(field.dataType)
+
+
 def coerce_to_schema(rows: DataFrame, name: str) -> DataFrame:
     """Cast rows (often all text) to table ``name``'s declared types, by column name.
 
     Columns the table declares but ``rows`` lacks become NULL; extra columns are
-    dropped. Text timestamps use 'yyyy-MM-dd HH:mm:ss' (a date alone also parses).
+    dropped. A value that does not parse fails the job, as a refused insert does.
     """
     present = set(rows.columns)
-    cols = []
-    for field in SCHEMAS[name].fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.TimestampNTZType) and isinstance(rows.schema[field.name].dataType, T.StringType):
-            c = F.to_timestamp_ntz(F.trim(c))
-        elif isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.DecimalType, T.DateType)) \
-                and isinstance(rows.schema[field.name].dataType, T.StringType):
-            c = F.trim(c)
-        cols.append(c.cast(field.dataType).alias(field.name))
-    return rows.select(*cols)
+    return rows.select(*[
+        (coerced(rows, field) if field.name in present else F.lit(None).cast(field.dataType)).alias(field.name)
+        for field in SCHEMAS[name].fields])
 
 
 def append_rows(existing: DataFrame, rows: DataFrame, name: str) -> DataFrame:
