@@ -94,20 +94,22 @@ def behavior_drift(subscription: DataFrame, vehicle: DataFrame, visit: DataFrame
     return candidates.join(counts, "vehicle_id").select("customer_id", "vehicle_id", status.alias("customer_status"))
 
 
-def plan_downgrades(customer: DataFrame, subscription: DataFrame, plan: DataFrame, as_of,
-                    lookback_months: int = 6) -> DataFrame:
-    """Consecutive subscriptions of a vehicle where the plan tier (``plan_id``) fell.
+def _plan_steps(customer: DataFrame, subscription: DataFrame, plan: DataFrame, as_of, lookback_months: int,
+                fell: bool, label: str) -> DataFrame:
+    """Consecutive subscriptions of a vehicle where the plan tier (``plan_id``) fell or rose.
 
     Within (customer, vehicle), rows are ordered by start month, then start
     date and id, and paired with the next row, active or not. Pairs whose
-    earlier row started in the last ``lookback_months`` months are kept.
+    earlier row started in the last ``lookback_months`` months are kept; the
+    ``label`` column is the signed tier difference, as in ``-1 tiers``.
     """
     since = add_months(month_start(as_of), -lookback_months)
     subs = subscription.select("subscription_id", "customer_id", "vehicle_id", "plan_id", "start_date")
+    step = (F.col("next_plan_id") < F.col("plan_id")) if fell else (F.col("next_plan_id") > F.col("plan_id"))
     paired = (with_next(subs, ["customer_id", "vehicle_id"], month_of("start_date"), ["start_date", "subscription_id"],
                         ["plan_id", "start_date"])
               .withColumnRenamed("next_start_date", "next_start")
-              .where((F.col("next_plan_id") < F.col("plan_id")) & (month_of("start_date") >= date_lit(since))))
+              .where(step & (month_of("start_date") >= date_lit(since))))
     names = plan.select("plan_id", "plan_name")
     next_names = plan.select(F.col("plan_id").alias("next_plan_id"), F.col("plan_name").alias("next_plan_name"))
     people = customer.select("customer_id", full_name_strict().alias("full_name"))
@@ -116,7 +118,19 @@ def plan_downgrades(customer: DataFrame, subscription: DataFrame, plan: DataFram
                     month_year_label(month_of("start_date")).alias("start_month"), "plan_name",
                     month_year_label(month_of("next_start")).alias("next_month"), "next_plan_name",
                     F.concat((F.col("next_plan_id") - F.col("plan_id")).cast("string"), F.lit(" tiers"))
-                    .alias("downgrade")))
+                    .alias(label)))
+
+
+def plan_downgrades(customer: DataFrame, subscription: DataFrame, plan: DataFrame, as_of,
+                    lookback_months: int = 6) -> DataFrame:
+    """Consecutive subscriptions of a vehicle where the plan tier fell, the earlier one recent."""
+    return _plan_steps(customer, subscription, plan, as_of, lookback_months, fell=True, label="downgrade")
+
+
+def plan_upgrades(customer: DataFrame, subscription: DataFrame, plan: DataFrame, as_of,
+                  lookback_months: int = 6) -> DataFrame:
+    """Consecutive subscriptions of a vehicle where the plan tier rose, the earlier one recent; sizes upsell."""
+    return _plan_steps(customer, subscription, plan, as_of, lookback_months, fell=False, label="upgrade")
 
 
 def plan_transition_matrix(subscription: DataFrame) -> DataFrame:

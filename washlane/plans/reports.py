@@ -137,6 +137,11 @@ def plan_downgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmentation.plan_downgrades(t["wash_customer"], t["subscription"], t["service_plan"], AS_OF)
 
 
+def plan_upgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return segmentation.plan_upgrades(t["wash_customer"], t["subscription"], t["service_plan"], AS_OF)
+
+
 def plan_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmentation.plan_transition_matrix(_t(spark, tables_dir)["subscription"])
 
