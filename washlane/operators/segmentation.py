@@ -212,3 +212,51 @@ def churned_customers_monthly(subscription: DataFrame, as_of) -> DataFrame:
               .groupBy("customer_id").agg(F.max("end_date").alias("final_end")))
     return (finals.where(F.col("final_end") <= date_lit(as_of))
             .groupBy(month_of("final_end").alias("month")).agg(F.count(F.lit(1)).alias("churned")))
+
+
+def fleet_accounts(customer: DataFrame, vehicle: DataFrame, subscription: DataFrame, plan: DataFrame,
+                   payment: DataFrame, visit: DataFrame, min_vehicles: int = 5) -> DataFrame:
+    """Owners of at least ``min_vehicles`` distinct vehicles, for account management.
+
+    Per owner: vehicles; subscriptions and active subscriptions billed to them
+    (distinct ids); the plan most of those subscriptions are on (ties go to the
+    lowest plan id); revenue from their distinct payments and its share of all
+    payment revenue; distinct visits of their vehicles and visits per vehicle.
+    Every figure is aggregated per owner before the joins, which therefore see
+    one row per owner; the revenue total is a scalar subquery.
+    """
+    fleet = (vehicle.where(F.col("customer_id").isNotNull())
+             .groupBy("customer_id").agg(F.countDistinct("vehicle_id").alias("vehicles"))
+             .where(F.col("vehicles") >= min_vehicles))
+    subs = (subscription.where(F.col("customer_id").isNotNull() & F.col("subscription_id").isNotNull())
+            .join(fleet.select("customer_id"), "customer_id", "left_semi"))
+    counts = (subs.groupBy("customer_id", "subscription_id")
+              .agg(F.max((F.col("is_active") == 1).cast("int")).alias("_active"))
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("subscriptions"),
+                                          F.coalesce(F.sum("_active"), F.lit(0)).alias("active_subscriptions")))
+    per_plan = (subs.where(F.col("plan_id").isNotNull()).select("customer_id", "plan_id", "subscription_id").distinct()
+                .groupBy("customer_id", "plan_id").agg(F.count(F.lit(1)).alias("_n")))
+    top = (per_plan.groupBy("customer_id").agg(F.max(F.struct("_n", (-F.col("plan_id")).alias("_neg"))).alias("_top"))
+           .select("customer_id", (-F.col("_top._neg")).alias("plan_id"))
+           .join(plan.select("plan_id", F.col("plan_name").alias("top_plan_name")), "plan_id", "left")
+           .select("customer_id", "top_plan_name"))
+    paid = payment.select("payment_id", "customer_id", "amount").distinct()
+    total = paid.select(F.sum("amount").cast("double")).scalar()
+    revenue = (paid.join(fleet.select("customer_id"), "customer_id", "left_semi")
+               .groupBy("customer_id").agg(F.sum("amount").alias("revenue")))
+    owned = (vehicle.where(F.col("vehicle_id").isNotNull()).select("customer_id", "vehicle_id").distinct()
+             .join(fleet.select("customer_id"), "customer_id", "left_semi"))
+    visits = (visit.where(F.col("vehicle_id").isNotNull()).select("visit_id", "vehicle_id").distinct()
+              .join(owned, "vehicle_id").select("customer_id", "visit_id").distinct()
+              .groupBy("customer_id").agg(F.count("visit_id").alias("visits")))
+    people = customer.select("customer_id", full_name_strict().alias("full_name"))
+    out = (fleet.join(people, "customer_id", "left").join(counts, "customer_id", "left")
+           .join(top, "customer_id", "left").join(revenue, "customer_id", "left").join(visits, "customer_id", "left"))
+    revenue_col = F.coalesce("revenue", F.lit(0).cast("decimal(29,0)"))
+    visits_col = F.coalesce("visits", F.lit(0)).cast("long")
+    return out.select(
+        "customer_id", "full_name", F.col("vehicles").cast("long"),
+        F.coalesce("subscriptions", F.lit(0)).cast("long").alias("subscriptions"),
+        F.coalesce("active_subscriptions", F.lit(0)).cast("long").alias("active_subscriptions"),
+        "top_plan_name", revenue_col.alias("revenue"), (revenue_col.cast("double") / total).alias("revenue_share"),
+        visits_col.alias("visits"), (visits_col / F.col("vehicles")).alias("visits_per_vehicle"))

@@ -142,6 +142,12 @@ def plan_upgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmentation.plan_upgrades(t["wash_customer"], t["subscription"], t["service_plan"], AS_OF)
 
 
+def fleet_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return segmentation.fleet_accounts(t["wash_customer"], t["vehicle"], t["subscription"], t["service_plan"],
+                                       t["payment"], t["visit"])
+
+
 def plan_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmentation.plan_transition_matrix(_t(spark, tables_dir)["subscription"])
 
