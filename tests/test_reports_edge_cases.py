@@ -225,3 +225,26 @@ def test_plan_downgrades_pairs_and_lookback(spark):
                                       sub(6, 1, 11, "2025-05-01", "2025-06-01", plan=1)])
     out = sorted(rows(segmentation.plan_downgrades(c, s, _plans(spark), AS_OF)))
     assert [(r[2], r[6]) for r in out] == [("March 2025", "-2 tiers"), ("May 2025", "-1 tiers")]
+
+
+def test_fleet_accounts_hand_worked(spark):
+    # customer 1 owns five vehicles (one row repeated), customer 2 owns four, customer 3 owns five and never paid
+    vehicles = ([dict(vehicle_id=v, customer_id=1) for v in (10, 11, 12, 13, 14, 14)]
+                + [dict(vehicle_id=v, customer_id=2) for v in (20, 21, 22, 23)]
+                + [dict(vehicle_id=v, customer_id=3) for v in (30, 31, 32, 33, 34)] + [dict(vehicle_id=99)])
+    subs = [dict(subscription_id=1, customer_id=1, vehicle_id=10, plan_id=2, is_active=1),
+            dict(subscription_id=1, customer_id=1, vehicle_id=10, plan_id=2, is_active=1),
+            dict(subscription_id=2, customer_id=1, vehicle_id=11, plan_id=3, is_active=0),
+            dict(subscription_id=3, customer_id=3, vehicle_id=30, plan_id=4, is_active=1),
+            dict(subscription_id=4, customer_id=2, vehicle_id=20, plan_id=1, is_active=1)]
+    pays = [dict(payment_id=1, customer_id=1, amount=Decimal(300)), dict(payment_id=1, customer_id=1, amount=Decimal(300)),
+            dict(payment_id=2, customer_id=2, amount=Decimal(500)), dict(payment_id=3, amount=Decimal(200))]
+    visits = [dict(visit_id=i, vehicle_id=v) for i, v in ((1, 10), (1, 10), (2, 11), (3, 14), (4, 20), (5, 30))]
+    out = segmentation.fleet_accounts(
+        customers(spark, 1, 2), frame(spark, "vehicle", vehicles), frame(spark, "subscription", subs),
+        frame(spark, "service_plan", PLANS), frame(spark, "payment", pays), frame(spark, "visit", visits)).collect()
+    got = {r["customer_id"]: tuple(r)[1:] for r in out}
+    assert got == {
+        1: ("F1 L1", 5, 2, 1, "Plus", Decimal(300), 0.3, 3, 0.6),
+        3: (None, 5, 1, 1, "Unlimited", Decimal(0), 0.0, 1, 0.2),
+    }
