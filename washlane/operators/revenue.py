@@ -189,3 +189,30 @@ def payment_reconciliation(payment: DataFrame, subscription: DataFrame, plan: Da
         F.col("list_total").cast("decimal(29,0)").alias("list_total"),
         (F.col("amount") - F.col("list_total")).cast("decimal(30,0)").alias("difference"))
     return out.where(F.col("difference").isNull() | (F.col("difference") != 0))
+
+
+def early_payments(payment: DataFrame, subscription: DataFrame, method: DataFrame, min_lead_days: int = 1) -> DataFrame:
+    """Payments made at least ``min_lead_days`` before the period they pay for, per month and method.
+
+    A payment pays for the subscriptions naming it; its lead is the number of
+    days from the payment day to the earliest start of those periods. Start
+    dates are reduced to one row per payment id before the join, so the join
+    sees one row per payment. Per calendar month of payment and payment method
+    (NULL method its own group): payments that cover a period, how many were
+    early, their amount and their mean lead in days (NULL when none was early).
+    """
+    starts = (subscription.where(F.col("payment_id").isNotNull() & F.col("start_date").isNotNull())
+              .groupBy("payment_id").agg(F.min("start_date").alias("first_start")))
+    paid = (distinct_payments(payment, None, "payment_date", "payment_method_id", "amount")
+            .where(F.col("payment_date").isNotNull())
+            .join(starts, "payment_id")
+            .withColumn("lead_days", F.datediff("first_start", F.col("payment_date").cast("date"))))
+    early = F.col("lead_days") >= min_lead_days
+    per = (paid.groupBy(month_of("payment_date").alias("month"), "payment_method_id")
+           .agg(F.count(F.lit(1)).alias("payments"), F.count(F.when(early, 1)).alias("early_payments"),
+                F.sum(F.when(early, F.col("amount"))).alias("early_amount"),
+                F.avg(F.when(early, F.col("lead_days"))).alias("avg_lead_days")))
+    return (per.join(method.select("payment_method_id", "payment_method"), "payment_method_id", "left")
+            .select("month", "payment_method_id", "payment_method", "payments", "early_payments",
+                    F.coalesce(F.col("early_amount"), F.lit(0)).cast("decimal(29,0)").alias("early_amount"),
+                    "avg_lead_days"))

@@ -94,6 +94,11 @@ def revenue_by_method_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_by_method_month(t["payment"], t["payment_method"])
 
 
+def early_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.early_payments(t["payment"], t["subscription"], t["payment_method"])
+
+
 def revenue_rollup_by_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return revenue.revenue_rollup_by_geography(t["payment"], t["wash_customer"], t["city"], t["province"], AS_OF)
