@@ -248,3 +248,20 @@ def test_fleet_accounts_hand_worked(spark):
         1: ("F1 L1", 5, 2, 1, "Plus", Decimal(300), 0.3, 3, 0.6),
         3: (None, 5, 1, 1, "Unlimited", Decimal(0), 0.0, 1, 0.2),
     }
+
+
+def test_early_payments_hand_worked(spark):
+    pays = [dict(payment_id=1, payment_method_id=1, amount=Decimal(100), payment_date=ts("2025-03-10 09:00:00")),
+            dict(payment_id=1, payment_method_id=1, amount=Decimal(100), payment_date=ts("2025-03-10 09:00:00")),
+            dict(payment_id=2, payment_method_id=1, amount=Decimal(200), payment_date=ts("2025-03-20 23:59:00")),
+            dict(payment_id=3, payment_method_id=None, amount=Decimal(50), payment_date=ts("2025-03-05 00:00:00")),
+            dict(payment_id=4, payment_method_id=1, amount=Decimal(70), payment_date=ts("2025-03-01 00:00:00"))]
+    subs = [dict(subscription_id=1, payment_id=1, start_date=d("2025-03-15")),
+            dict(subscription_id=2, payment_id=1, start_date=d("2025-03-11")),
+            dict(subscription_id=3, payment_id=2, start_date=d("2025-03-20")),
+            dict(subscription_id=4, payment_id=3, start_date=d("2025-03-06"))]
+    methods = frame(spark, "payment_method", [dict(payment_method_id=1, payment_method="Card")])
+    out = revenue.early_payments(frame(spark, "payment", pays), frame(spark, "subscription", subs), methods).collect()
+    got = {r["payment_method_id"]: tuple(r) for r in out}
+    assert got == {1: (d("2025-03-01"), 1, "Card", 2, 1, Decimal(100), 1.0),
+                   None: (d("2025-03-01"), None, None, 1, 1, Decimal(50), 1.0)}
