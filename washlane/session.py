@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and
 # skew splitting, a pinned session zone (all timestamps are zone-less anyway),
@@ -36,25 +35,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be set to a folder every executor can reach. When it
-    is unset and Spark runs in local mode (tests, a laptop), a fresh local
-    folder is created and registered; on a cluster an unset setting is an
-    error, since a machine-local folder would not survive a lost executor.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor must reach."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
-    root = tempfile.mkdtemp(prefix="washlane-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return root.rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
@@ -64,3 +49,10 @@ def job_folder(spark: SparkSession, job: str) -> str:
     nothing outside the run's own folder is ever removed.
     """
     return f"{checkpoint_root(spark)}/washlane/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a new job folder and read back: its lineage starts at the files."""
+    folder = job_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

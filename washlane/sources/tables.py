@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from washlane.operators.ordering import numbered_rows
 from washlane.sources.schema import LAYOUT, MONTH_PARTITION, SCHEMAS, TABLES
 
 
@@ -139,20 +140,8 @@ def assign_keys(rows: DataFrame, key: str, order_by: list[str], new_key: str = "
                 start: int = 1) -> DataFrame:
     """Dense keys ``start, start+1, ...`` following ``order_by`` (which must be total).
 
-    A global ``row_number`` would move every row into one task. Instead rows are
-    range-partitioned on the sort keys, numbered within each partition, and
-    each partition's offset is the running total of the sizes of the partitions
-    before it (one small row per partition).
+    A global ``row_number`` would move every row into one task; ``numbered_rows``
+    numbers range partitions side by side.
     """
-    ordered = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = rows.repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*ordered)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    out = local.join(offsets, "_part").withColumn(
-        new_key, (F.col("_pos") + F.col("_offset") + F.lit(start - 1)).cast("long"))
-    return out.drop("_part", "_pos", "_offset")
+    return (numbered_rows(rows, order_by, name=new_key)
+            .withColumn(new_key, (F.col(new_key) + F.lit(start)).cast("long")))
