@@ -78,6 +78,6 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: f
     """
     sized = with_sizes(docs).select(F.col(key), "source", "size").dropDuplicates([key])
     taken = mixed_copies(sized, weights, most, seed, key).where("copies > 0").select(
-        F.col(key).alias("_key"), "copies")
+        F.col(key).alias("_key"), F.col("copies").alias("_copies"))
     return (docs.join(taken, F.col(key).eqNullSafe(F.col("_key")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))

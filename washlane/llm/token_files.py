@@ -73,6 +73,16 @@ class WordEncoder:
         return b"".join([known(w) or learn(w) for w in words])
 
 
+def _highest_places(rank: np.ndarray) -> np.ndarray:
+    """Places above both neighbours, and every second place of a level stretch above what surrounds it."""
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(rank)) + 1])
+    height = np.concatenate([[0], rank[starts], [0]])
+    top = (height[1:-1] > height[:-2]) & (height[1:-1] > height[2:])
+    uses = (np.diff(np.append(starts, len(rank)))[top] + 1) // 2
+    first = np.cumsum(uses) - uses
+    return np.repeat(starts[top] - 2 * first, uses) + 2 * np.arange(uses.sum())
+
+
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """(symbols, rules): each row of ``rules`` is the pair that symbol ``vocabulary + row`` stands for.
 
@@ -93,13 +103,9 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
         chosen = np.flatnonzero(uses >= LEAST_USES)
         if len(chosen) > room:
             chosen = chosen[np.argsort(-uses[chosen], kind="stable")[:room]]
-        weight = np.zeros(1 << HASH_BITS, np.int64)
-        weight[chosen] = uses[chosen]
-        here = np.where(same, weight[slot], 0)
-        take = here > 0
-        take[1:] &= here[1:] > here[:-1]
-        take[:-1] &= here[:-1] >= here[1:]
-        at = np.flatnonzero(take)
+        rank = np.zeros(1 << HASH_BITS, np.int64)
+        rank[chosen] = uses[chosen] << HASH_BITS | chosen
+        at = _highest_places(np.where(same, rank[slot], 0))
         if len(at) < LEAST_GAIN * len(symbols):
             break
         used = np.unique(slot[at])
