@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 SHARD_TOKENS = 4_000_000
 LEAST_USES = 16      # a pair must occur this often in its shard to become a rule
 LEAST_GAIN = 0.03    # stop when a round shortens the sequence by less
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 HASH_BITS = 20
 PUNCTUATION = ".,;:!?*&%$#|"
 SHARD = ("part int, number int, n_tokens long, vocabulary long, doc_ids array<long>, doc_tokens array<long>, "
@@ -73,6 +74,12 @@ class WordEncoder:
         return b"".join([known(w) or learn(w) for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so that what it has learned serves the worker's next tasks."""
+    return WordEncoder(definition)
+
+
 def _highest_places(rank: np.ndarray) -> np.ndarray:
     """Places above both neighbours, and every second place of a level stretch above what surrounds it."""
     starts = np.concatenate([[0], np.flatnonzero(np.diff(rank)) + 1])
@@ -163,7 +170,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     end = np.array([end_id], np.uint32).tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         vocabulary = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
         part, number, keys, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
