@@ -24,8 +24,10 @@ from tokenizers import Tokenizer
 SHARD_TOKENS = 4_000_000
 LEAST_USES = 16      # a pair must occur this often in its shard to become a rule
 LEAST_GAIN = 0.03    # stop when a round shortens the sequence by less
+LEAST_ROOM = 512     # a round for fewer new symbols is not worth counting the pairs again
 CACHED_WORDS = 1_000_000
 HASH_BITS = 20
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 PUNCTUATION = ".,;:!?*&%$#|"
 SHARD = ("part int, number int, n_tokens long, vocabulary long, doc_ids array<long>, doc_tokens array<long>, "
          "rules binary, lengths binary, symbols binary")
@@ -100,9 +102,9 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """
     symbols, rules = ids.astype(np.int64), []
     room = 65_536 - vocabulary if vocabulary < 65_536 else 65_536
-    while room > 0 and len(symbols) > LEAST_USES:
+    while room > LEAST_ROOM and len(symbols) > LEAST_USES:
         pairs = symbols[:-1] << 32 | symbols[1:]
-        slot = ((pairs * np.int64(-7046029254386353131)) >> np.int64(64 - HASH_BITS)) & ((1 << HASH_BITS) - 1)
+        slot = (pairs.view(np.uint64) * MIXER >> np.uint64(64 - HASH_BITS)).view(np.int64)
         pair_of = np.zeros(1 << HASH_BITS, np.int64)
         pair_of[slot] = pairs
         same = pair_of[slot] == pairs
