@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washlane.llm import decontamination, mixing, simhash, token_files, url_rules, warc
+from washlane.llm import (decontamination, licenses, mixing, quality, repeats, simhash, token_files, toxicity,
+                          url_rules, warc)
 from washlane.session import job_folder
 
 #: (action, host, path): what is allowed or blocked for a host with its subdomains and a start of the path.
@@ -34,6 +35,31 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.size("_spans") > 0).alias("contaminated"))
 
 
+def long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of 50 words from earlier documents, and what is left."""
+    kept = repeats.without_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule figures and quality score of each document, and whether it is kept."""
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
+    return quality.judged(read_table(spark, tables_dir, "documents").select("doc_id", "text"), trusted).drop("text")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences the documents name or quote."""
+    return licenses.license_notices(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of each document, and whether it was kept from training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, read_table(spark, tables_dir, "labels").select("doc_id", "toxic"))
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of each document and the group of near duplicates it belongs to."""
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -8,6 +8,8 @@ a fixed threshold its n-grams are those the good documents avoid.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 PIECE = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"  # runs of letters and digits, and runs of signs
-BUCKETS = 65_536
+BUCKETS = 32_768
 SMOOTHING = 1.0  # added to every bucket's count in both distributions
 REPEAT_WINDOW = 8
+LEAST_WORDS = 20
+LEAST_QUALITY = -0.2  # ordinary prose scores about 0, texts full of signs or capitals below -0.8
+TRUSTED = 20_000  # documents that the trusted distribution is counted from, at most
 
 
 def text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -35,9 +40,10 @@ def text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
         "word_chars": F.length(F.translate(body, WHITE, "")).cast("long"),
         "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
-    starts = F.when(F.size("_words") >= REPEAT_WINDOW, F.sequence(F.lit(1), F.size("_words") - REPEAT_WINDOW + 1)
-                    ).otherwise(F.array().cast("array<int>"))
-    out = out.withColumn("_windows", F.transform(starts, lambda k: F.xxhash64(F.slice("_words", k, REPEAT_WINDOW))))
+    out = out.withColumn("_windows", F.transform("_words", lambda w: F.xxhash64(w)))
+    for width in (1, 2, 4):  # hashes of 2, 4 and then 8 words
+        out = out.withColumn("_windows", F.zip_with("_windows", _from("_windows", 1 + width), _joined(width)))
+    out = out.withColumn("_windows", F.slice("_windows", F.lit(1), F.greatest(F.size("_words") - REPEAT_WINDOW + 1, F.lit(0))))
     placed = F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"),
                     F.sort_array(F.transform("_windows", lambda h, k: F.struct(h.alias("h"), k.alias("k")))))
     out = out.withColumn("_placed", placed)
@@ -51,20 +57,63 @@ def text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     return out.drop("_words", "_lines", "_windows", "_placed", "_again")
 
 
-def ngram_buckets(text: Column) -> Column:
-    """The hash buckets of a text's pieces and of its pairs of neighbouring pieces."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
-    hashes = F.transform(pieces, lambda p: F.xxhash64(p))
-    pairs = F.zip_with(hashes, F.slice(hashes, 2, BUCKETS * BUCKETS // 4), lambda a, b: F.xxhash64(a, b))
-    return F.transform(F.concat(hashes, F.filter(pairs, lambda p: p.isNotNull())),
-                       lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+def _with_ngrams(docs: DataFrame) -> DataFrame:
+    """``docs`` plus the hashes of its pieces, and of each piece with the next one."""
+    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PIECE), F.lit(0))
+    docs = docs.withColumn("_pieces", F.transform(pieces, lambda p: F.xxhash64(p)))
+    return docs.withColumn("_pairs", F.zip_with("_pieces", _from("_pieces", 2), _joined(7)))
+
+
+def _from(column: str, start: int) -> Column:
+    return F.slice(column, F.lit(start), F.greatest(F.size(column), F.lit(1)))
+
+
+def _joined(shift: int) -> Callable[[Column, Column], Column]:
+    """A hash of two neighbours in order, where the last has none behind it."""
+    return lambda a, b: F.shiftleft(a, shift).bitwiseXOR(F.coalesce(b, F.lit(0)))
+
+
+def _bucket(ngram: Column) -> Column:
+    return F.pmod(ngram, F.lit(BUCKETS)).cast("int")
+
 
+def bucket_weights(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row with an array of ``BUCKETS`` log ratios: how the trusted documents use a bucket against all documents.
 
-def bucket_weights(counts: DataFrame) -> DataFrame:
-    """One row with an array of ``BUCKETS`` log ratios, from (bucket, good, raw) counts."""
-    full = counts.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
+    ``trusted`` has the column ``key``. Up to ``TRUSTED`` of its documents are
+    read, spread evenly over the ids; the other distribution counts everything.
+    """
+    chosen = trusted.select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(TRUSTED)
+    marked = docs.select(key, "text").join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left")
+    found = _with_ngrams(marked).select(F.col("_key").isNotNull().cast("long").alias("good"),
+                                        F.explode(F.concat("_pieces", "_pairs")).alias("ngram"))
+    counts = found.withColumn("bucket", _bucket(F.col("ngram"))).groupBy("bucket").agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("raw"))
+    full = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
     full = full.select("bucket", *[(F.coalesce(c, F.lit(0)) + SMOOTHING).alias(c) for c in ("good", "raw")])
     gathered = full.agg(F.sum("good").alias("all_good"), F.sum("raw").alias("all_raw"),
                         F.sort_array(F.collect_list(F.struct("bucket", "good", "raw"))).alias("counts"))
     return gathered.select(F.transform("counts", lambda c: F.log(c["good"] / F.col("all_good"))
                                        - F.log(c["raw"] / F.col("all_raw"))).alias("weights"))
+
+
+def with_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` plus ``quality``: the mean log ratio of its n-grams, 0 for a text without any."""
+    values = bucket_weights(docs, trusted, key).first()["weights"]
+    # one text that the optimizer turns into one array constant
+    weights = F.split(F.lit(",".join(f"{w:.5f}" for w in values)), ",").cast("array<double>")
+    scored = _with_ngrams(docs)
+    for ngrams in ("_pieces", "_pairs"):
+        scored = scored.withColumn(f"_of{ngrams}", F.aggregate(ngrams, F.lit(0.0), lambda total, n: total + F.get(weights, _bucket(n))))
+    mean = (F.col("_of_pieces") + F.col("_of_pairs")) / F.nullif(2 * F.size("_pieces"), F.lit(0))
+    return scored.withColumn("quality", F.coalesce(mean, F.lit(0.0))).drop("_pieces", "_pairs", "_of_pieces", "_of_pairs")
+
+
+def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs`` plus the figures of ``text_rules``, ``quality``, ``base_failed`` and ``kept``.
+
+    The rules refuse texts under ``LEAST_WORDS`` words or with more than 30 % of
+    their words in repeated windows; of the others those from ``LEAST_QUALITY`` on stay.
+    """
+    out = with_quality(text_rules(docs), trusted)
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= LEAST_QUALITY))
