@@ -60,11 +60,12 @@ def _window_bands(rows: DataFrame, found: Column) -> DataFrame:
     rows = rows.withColumn("_found", found).withColumn("_half", F.explode(F.array(*[F.lit(w // 2) for w in WINDOWS])))
     number = F.transform("_found", lambda r: (r["at"] / F.col("_half")).cast("int"))
     rows = rows.withColumn("_numbers", number)
-    rows = rows.withColumn("_from", F.explode(F.array_union("_numbers", F.transform("_numbers", lambda n: n - 1))) * F.col("_half"))
+    rows = rows.withColumn("_number", F.explode(F.array_union("_numbers", F.transform("_numbers", lambda n: n - 1))))
+    rows = rows.withColumn("_from", F.col("_number") * F.col("_half"))
     inside = F.filter("_found", lambda r: (r["at"] >= F.col("_from")) & (r["at"] < F.col("_from") + 2 * F.col("_half")))
     rows = rows.withColumn("_inside", F.transform(inside, lambda r: r["run"]))
     least = F.array(*[_least_hash("_inside", band) for band in range(BANDS)])
-    return rows.select("*", F.posexplode(least).alias("_band", "_least")).drop("_numbers", "_from", "_inside", "_half", "_found")
+    return rows.select("*", F.posexplode(least).alias("_band", "_least")).drop("_numbers", "_number", "_from", "_inside", "_half", "_found")
 
 
 def license_notices(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES, key: str = "doc_id", text: str = "text") -> DataFrame:
