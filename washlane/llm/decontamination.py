@@ -195,13 +195,14 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: in
     """
     @F.udf("string", useArrow=True)
     def cut(text, spans):
-        return cut_words(text, spans)
+        return None if text is None else cut_words(text, spans)
 
     hits = benchmark_hits(docs, benchmark, window)
-    spans, hit = F.col("_spans"), F.size("_spans") > 0
-    hit_words = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    clean = hits.where(~hit).select(*docs.columns)
-    rest = hits.where(hit & (hit_words < F.col("_n_words"))).withColumn("text", cut("text", "_spans"))
+    hit = F.size("_spans") > 0
+    hit_words = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    hits = hits.where(~hit | (hit_words < F.col("_n_words"))).withColumn("_cut", cut(F.when(hit, F.col("text")), "_spans"))
+    hits = hits.withColumn("text", F.coalesce("_cut", "text"))
     if "n_chars" in docs.columns:
-        rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.unionByName(rest.select(*docs.columns))
+        counted = F.length("_cut").cast(docs.schema["n_chars"].dataType)
+        hits = hits.withColumn("n_chars", F.coalesce(counted, "n_chars"))
+    return hits.select(*docs.columns)

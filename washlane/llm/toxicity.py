@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from washlane.llm.gated_network import fit
 
 THRESHOLD = 0.7
-TRAIN_TEXTS = {1: 1_500, 0: 3_000}  # toxic and other labelled texts to train on, at most
+TRAIN_TEXTS = {1: 1_000, 0: 2_000}  # toxic and other labelled texts to train on, at most
 TRAIN_BYTES = 20_000                # longer texts are not used for training
 PART_CHARS = 2_000_000
 
