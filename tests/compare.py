@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("province", "city", "wash_customer", "vehicle_brand", "vehicle_type", "vehicle", "store",
-          "service_plan", "payment_method", "payment", "subscription", "visit")
+          "service_plan", "payment_method", "payment", "subscription", "visit", "visit_delivery", "store_bay")
 
 
 def duck_rows(tables_dir: str, sql: str):

@@ -7,6 +7,9 @@ import re
 from collections import defaultdict
 
 import duckdb
+import numpy as np
+import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.tables import d, frame, ts
@@ -165,17 +168,11 @@ def test_sentiment_score_matches_brute_force_on_every_visit(spark, mid_dir):
 def test_churn_model_beats_base_rate_on_later_periods(spark, mid_dir):
     t = read_tables(spark, mid_dir)
     train_until, test_until = d("2025-01-31"), d("2025-06-11")
-    periods = models._period_features(t["subscription"], t["service_plan"], t["visit"])
-    labelled = models.renewal_labels(periods, t["subscription"], test_until)
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import VectorAssembler
-    train = labelled.where(F.col("end_date") <= F.lit(train_until))
-    test = labelled.where(F.col("end_date") > F.lit(train_until))
-    model = Pipeline(stages=[VectorAssembler(inputCols=models.FEATURES, outputCol="features", handleInvalid="skip"),
-                             LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)]).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    early = models.period_features(t["subscription"], t["service_plan"], t["visit"], train_until)
+    model = models.churn_model(models.labelled_periods(early, t["subscription"], train_until))
+    periods = models.period_features(t["subscription"], t["service_plan"], t["visit"], test_until)
+    later = models.labelled_periods(periods, t["subscription"], test_until).where(F.col("end_date") > F.lit(train_until))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(later))
     assert auc > 0.55
 
 
@@ -184,6 +181,7 @@ def test_churn_propensity_scores_current_periods(spark, small_dir):
     out = models.churn_propensity(t["subscription"], t["service_plan"], t["visit"], AS_OF).collect()
     assert out and all(0.0 <= r["churn_probability"] <= 1.0 for r in out)
     assert all(r["end_date"] > AS_OF for r in out)
+    assert len({r["vehicle_id"] for r in out}) == len(out)
 
 
 def test_rfm_segments_cover_every_payer(spark, small_dir):
@@ -206,3 +204,17 @@ def test_forecast_follows_a_linear_trend(spark):
     out = models.store_visit_forecast(frame(spark, "visit", rows), d("2024-12-15"), history_months=6).collect()[0]
     assert out["forecast_month"] == d("2025-01-01")
     assert abs(out["forecast_visits"] - 130.0) < 1e-6 and abs(out["trend_per_month"] - 10.0) < 1e-6
+
+
+def test_forecast_counts_empty_months_as_zero(spark):
+    rows = [dict(visit_id=k, store_id=1, visit_date=ts(f"2024-{1 if k < 10 else 6:02d}-05 10:00:00")) for k in range(20)]
+    out = models.store_visit_forecast(frame(spark, "visit", rows), d("2024-07-15"), history_months=6).collect()[0]
+    slope, level = np.polyfit(range(6), [10, 0, 0, 0, 0, 10], 1)
+    assert out["history_months"] == 6
+    assert abs(out["forecast_visits"] - (level + slope * 7)) < 1e-6
+
+
+@pytest.mark.parametrize("payers", [5, 99, 150])
+def test_few_payers_are_counted_exactly(spark, payers):
+    paid = frame(spark, "payment", [dict(payment_id=k, customer_id=k % payers, payment_date=ts("2025-01-05 00:00:00")) for k in range(3 * payers)])
+    assert [r["payers"] for r in sketches.approx_distinct_payers_monthly(paid).collect()] == [payers]

@@ -81,7 +81,7 @@ def _cascade_tables(spark):
 
 def test_cascade_delete_follows_every_path(spark):
     kept, _ = maintenance.cascade_delete(_cascade_tables(spark),
-                                         F.col("created_date") < ts_lit(d("2024-01-01")))
+                                         {"wash_customer": F.col("created_date") < ts_lit(d("2024-01-01"))})
     ids = {name: sorted(r[0] for r in df.collect()) for name, df in kept.items() if name != "vehicle_type"}
     assert ids["wash_customer"] == [2]
     assert ids["vehicle"] == [20, 30]
@@ -90,6 +90,42 @@ def test_cascade_delete_follows_every_path(spark):
     assert ids["visit"] == [2, 4]
 
 
+def test_any_parent_can_be_deleted_or_get_a_new_key(spark):
+    t = _cascade_tables(spark)
+    kept, deleted = maintenance.cascade_delete(t, {"vehicle": F.col("vehicle_id") == 20})
+    assert [r[0] for r in deleted["vehicle"].collect()] == [20]
+    assert {1, 2} <= {r[0] for r in deleted["visit"].collect()} and kept["wash_customer"].count() == t["wash_customer"].count()
+    out = maintenance.cascade_key_update(t, "vehicle_id", spark.createDataFrame([(20, 99)], "old_key long, new_key long"))
+    assert set(out) == {"vehicle", "subscription", "visit"}
+    assert {r["visit_id"] for r in out["visit"].where("vehicle_id = 99").collect()} == {1, 2}
+
+
+def test_merge_can_be_replayed_and_keeps_rows_without_a_version(spark):
+    stored = frame(spark, "wash_customer", [dict(customer_id=1, first_name="old")])
+    batch = frame(spark, "wash_customer", [dict(customer_id=2, first_name="new"), dict(customer_id=1, first_name="x", last_update=ts("2025-01-01 00:00:00"))])
+    once = maintenance.merge_by_key(stored, batch, "customer_id", "last_update")
+    twice = maintenance.merge_by_key(once, batch, "customer_id", "last_update")
+    for table in (once, twice):
+        assert sorted((r["customer_id"], r["first_name"]) for r in table.collect()) == [(1, "x"), (2, "new")]
+
+
+def test_keys_follow_a_million_rows_with_further_columns(spark):
+    rows = spark.range(1_000_000).select(F.col("id"), F.xxhash64("id").alias("when"), F.repeat(F.lit("x"), 20).alias("more"))
+    keyed = assign_keys(rows, "id", ["when", "id"])
+    total, distinct, low, high = keyed.agg(F.count("*"), F.countDistinct("new_id"), F.min("new_id"), F.max("new_id")).first()
+    assert (total, distinct, low, high) == (1_000_000, 1_000_000, 1, 1_000_000)
+    after = keyed.select("when", (F.col("new_id") - 1).alias("new_id")).withColumnRenamed("when", "next")
+    assert keyed.join(after, "new_id").where("when > next").isEmpty()
+
+
+def test_loaded_tables_open_again_and_prune_by_month(spark, small_dir, scratch_dir):
+    maintenance.load_tables(spark, read_tables(spark, small_dir), scratch_dir)
+    assert read_tables(spark, scratch_dir)["visit"].count() == read_tables(spark, small_dir)["visit"].count()
+    late = read_written_table(spark, "visit", f"{scratch_dir}/visit.parquet", since=d("2025-06-01"))
+    assert "PartitionFilters: [isnotnull(part_month" in late._jdf.queryExecution().toString()
+    assert late.count() == read_tables(spark, small_dir)["visit"].where("visit_date >= timestamp_ntz'2025-06-01 00:00:00'").count()
+
+
 def test_cascade_key_update_carries_new_keys(spark):
     t = _cascade_tables(spark)
     mapping = spark.createDataFrame([(1, 9)], "old_key long, new_key long")

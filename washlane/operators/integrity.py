@@ -139,20 +139,18 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row, over all foreign keys.
 
-    The orphaned values are found first (a small set on healthy data) and the
-    child rows carrying them are then picked with a semi join, which Spark can
-    broadcast once it has measured the orphan set.
+    Each child is joined once with each parent; Spark broadcasts the small
+    parents, so references to a busy store never gather in one task.
     """
     frames = []
     for child, column, parent, parent_key in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
-        orphans = orphan_values(tables[child], column, tables[parent], parent_key)
-        rows = (tables[child].select(F.col(primary_key(child)).alias("row_key"), F.col(column).alias("ref_key"))
-                .join(orphans, "ref_key", "left_semi"))
-        frames.append(rows.select(F.lit(child).alias("table_name"),
-                                  F.lit(f"{child}_{column}_fkey").alias("constraint_name"),
-                                  "row_key", "ref_key"))
+        refs = tables[child].where(F.col(column).isNotNull()).select(
+            F.col(primary_key(child)).alias("row_key"), F.col(column).alias("ref_key"))
+        known = tables[parent].select(F.col(parent_key).alias("ref_key"))
+        frames.append(refs.join(known, "ref_key", "left_anti").select(
+            F.lit(child).alias("table_name"), F.lit(f"{child}_{column}_fkey").alias("constraint_name"), "row_key", "ref_key"))
     return _union(frames)
 
 
@@ -186,21 +184,21 @@ def integrity_summary(tables: dict[str, DataFrame], as_of) -> DataFrame:
             frames.append(counted.select(F.explode(F.array(*[
                 F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
                          F.col(name).alias("violations")) for name in rules])).alias("r")).select("r.*"))
-    keys = _union([tables[t].select(F.lit(t).alias("table_name"), F.col(primary_key(t)).alias("k")) for t in present])
-    frames.append(keys.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("k").isNull() | (F.col("_n") > 1))
+    keys = (_union([tables[t].select(F.lit(t).alias("table_name"), F.col(primary_key(t)).alias("k")) for t in present])
+            .groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("_n")))
+    frames.append(keys.where(F.col("k").isNull() | (F.col("_n") > 1))
                   .groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
                   .select("table_name", F.concat("table_name", F.lit("_pkey")).alias("constraint_name"),
                           "violations"))
     checked = [fk for fk in FOREIGN_KEYS if fk[0] in tables and fk[2] in tables]
     if checked:
-        refs = _union([tables[c].where(F.col(col).isNotNull()).select(
-            F.lit(c).alias("table_name"), F.lit(f"{c}_{col}_fkey").alias("constraint_name"),
-            F.lit(p).alias("parent"), F.col(col).alias("ref_key")) for c, col, p, _ in checked])
-        per_value = (refs.groupBy("table_name", "constraint_name", "parent", "ref_key")
+        refs = _union([tables[child].select(F.lit(child).alias("table_name"), F.explode(F.array(*[
+            F.struct(F.lit(f"{child}_{column}_fkey").alias("constraint_name"), F.lit(parent).alias("parent"),
+                     F.col(column).alias("ref_key")) for c, column, parent, _ in checked if c == child])).alias("r"))
+            for child in dict.fromkeys(fk[0] for fk in checked)]).select("table_name", "r.*")
+        per_value = (refs.where(F.col("ref_key").isNotNull()).groupBy("table_name", "constraint_name", "parent", "ref_key")
                      .agg(F.count(F.lit(1)).alias("_n")))
-        parents = _union([tables[p].select(F.lit(p).alias("parent"), F.col(k).alias("ref_key"))
-                          for p, k in sorted({(fk[2], fk[3]) for fk in checked})])
+        parents = keys.select(F.col("table_name").alias("parent"), F.col("k").alias("ref_key"))
         frames.append(per_value.join(parents, ["parent", "ref_key"], "left_anti")
                       .groupBy("table_name", "constraint_name").agg(F.sum("_n").alias("violations")))
     summary = _union(frames)

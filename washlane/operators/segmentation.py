@@ -104,12 +104,14 @@ def _plan_steps(customer: DataFrame, subscription: DataFrame, plan: DataFrame, a
     ``label`` column is the signed tier difference, as in ``-1 tiers``.
     """
     since = add_months(month_start(as_of), -lookback_months)
-    subs = subscription.select("subscription_id", "customer_id", "vehicle_id", "plan_id", "start_date")
+    # the next row never starts in an earlier month, so older rows are not needed
+    subs = (subscription.where(F.col("start_date") >= date_lit(since))
+            .select("subscription_id", "customer_id", "vehicle_id", "plan_id", "start_date"))
     step = (F.col("next_plan_id") < F.col("plan_id")) if fell else (F.col("next_plan_id") > F.col("plan_id"))
     paired = (with_next(subs, ["customer_id", "vehicle_id"], month_of("start_date"), ["start_date", "subscription_id"],
                         ["plan_id", "start_date"])
               .withColumnRenamed("next_start_date", "next_start")
-              .where(step & (month_of("start_date") >= date_lit(since))))
+              .where(step))
     names = plan.select("plan_id", "plan_name")
     next_names = plan.select(F.col("plan_id").alias("next_plan_id"), F.col("plan_name").alias("next_plan_name"))
     people = customer.select("customer_id", full_name_strict().alias("full_name"))
@@ -145,26 +147,32 @@ def plan_transition_matrix(subscription: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("vehicle_id").alias("vehicles"))
 
 
-def renewal_rate(subscription: DataFrame, as_of, before_days: int = 3, after_days: int = 7) -> DataFrame:
-    """Per month of ending and plan, the share of ended subscriptions renewed in time.
+def renewed_periods(ended: DataFrame, subscription: DataFrame, before_days: int = 3, after_days: int = 7) -> DataFrame:
+    """``subscription_id`` of the periods in ``ended`` that another period of the vehicle renews.
 
-    A row is renewed when the same vehicle has another row starting from
-    ``before_days`` before to ``after_days`` after its end date. The search is
-    an equi-join on (vehicle, start day) against each of the few candidate days,
-    so it never pairs all rows of a vehicle with each other.
+    The other period starts from ``before_days`` before to ``after_days`` after
+    the end. Days are cut into blocks as long as that span, so each period looks
+    into two blocks of its vehicle and never meets all the vehicle's rows.
     """
-    day = as_date(as_of)
+    def block(day: F.Column) -> F.Column:
+        return F.floor(F.unix_date(day) / (before_days + after_days + 1))
+
+    first, last = F.date_sub("end_date", before_days), F.date_add("end_date", after_days)
+    looks = ended.select("subscription_id", "vehicle_id", first.alias("_first"), last.alias("_last"),
+                         F.explode(F.array_distinct(F.array(block(first), block(last)))).alias("_block"))
+    starts = subscription.where(F.col("vehicle_id").isNotNull()).select(
+        F.col("subscription_id").alias("_other"), "vehicle_id", "start_date", block(F.col("start_date")).alias("_block"))
+    return (looks.join(starts, ["vehicle_id", "_block"])
+            .where(F.col("start_date").between(F.col("_first"), F.col("_last")) & (F.col("_other") != F.col("subscription_id")))
+            .select("subscription_id").distinct())
+
+
+def renewal_rate(subscription: DataFrame, as_of, before_days: int = 3, after_days: int = 7) -> DataFrame:
+    """Per month of ending and plan, the share of ended subscriptions renewed in time."""
     ended = (subscription.where(F.col("vehicle_id").isNotNull() & F.col("plan_id").isNotNull()
-                                & (F.col("end_date") <= date_lit(day)))
+                                & (F.col("end_date") <= date_lit(as_date(as_of))))
              .select("subscription_id", "vehicle_id", "plan_id", "end_date"))
-    offsets = F.sequence(F.lit(-before_days), F.lit(after_days))
-    probes = ended.select("subscription_id", "vehicle_id",
-                          F.explode(F.transform(offsets, lambda k: F.date_add("end_date", k))).alias("start_date"))
-    starts = (subscription.where(F.col("vehicle_id").isNotNull())
-              .select(F.col("subscription_id").alias("other_id"), "vehicle_id", "start_date"))
-    renewed = (probes.join(starts, ["vehicle_id", "start_date"])
-               .where(F.col("other_id") != F.col("subscription_id"))
-               .select("subscription_id").distinct().withColumn("_renewed", F.lit(1)))
+    renewed = renewed_periods(ended, subscription, before_days, after_days).withColumn("_renewed", F.lit(1))
     flagged = ended.join(renewed, "subscription_id", "left")
     return (flagged.groupBy(month_of("end_date").alias("end_month"), "plan_id")
             .agg(F.count(F.lit(1)).alias("ended"), F.count("_renewed").alias("renewed"))

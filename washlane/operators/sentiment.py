@@ -16,10 +16,10 @@ LEXICON: dict[str, int] = {
     # English
     "good": 1, "great": 1, "excellent": 2, "perfect": 2, "nice": 1, "clean": 1, "friendly": 1, "fast": 1,
     "thanks": 1, "thank": 1, "happy": 1, "love": 2, "amazing": 2, "best": 2, "quick": 1, "shiny": 1,
-    "properly": 1, "shined": 1, "satisfied": 1, "recommend": 1,
+    "satisfied": 1, "recommend": 1,
     "bad": -1, "poor": -1, "dirty": -1, "slow": -1, "rude": -2, "terrible": -2, "awful": -2, "worst": -2,
-    "missed": -1, "streaks": -1, "scratch": -1, "scratched": -1, "waited": -1, "cleaner": -1,
-    "disappointed": -2, "complaint": -1, "fix": -1, "nobody": -1, "broken": -1, "unhappy": -2,
+    "missed": -1, "streaks": -1, "scratch": -1, "scratched": -1, "waited": -1,
+    "disappointed": -2, "broken": -1, "unhappy": -2,
     # Indonesian
     "bagus": 1, "bersih": 1, "terima": 1, "mantap": 2, "cepat": 1, "ramah": 1, "puas": 1,
     "kotor": -1, "lambat": -1, "buruk": -1, "kecewa": -2,

@@ -12,22 +12,15 @@ from pyspark.sql import functions as F
 from washlane.functions.calendar import month_of
 
 
-def approx_distinct_payers_monthly(payment: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct paying customers per month, estimated with HyperLogLog++.
+def approx_distinct_payers_monthly(payment: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct paying customers per month, estimated with one HyperLogLog sketch per month.
 
-    With relative standard deviation ``rsd`` the estimate is well inside a 5%
-    error. Months whose estimate is below ``exact_below`` are counted exactly in
-    a second pass restricted to those months, since small counts must be exact
-    and the sketch's small-range error is a whole customer or more.
+    With ``2 ** precision`` registers the standard error is below 1 %, and the
+    sketch lists small sets as they are, so months with few payers are exact.
     """
     paid = (payment.where(F.col("payment_date").isNotNull() & F.col("customer_id").isNotNull())
             .select(month_of("payment_date").alias("month"), "customer_id"))
-    estimate = paid.groupBy("month").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < exact_below).select("month")
-    exact = (paid.join(small, "month", "left_semi")
-             .groupBy("month").agg(F.countDistinct("customer_id").alias("exact")))
-    return (estimate.join(exact, "month", "left")
-            .select("month", F.coalesce("exact", "estimate").cast("long").alias("payers")))
+    return paid.groupBy("month").agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).alias("payers"))
 
 
 def approx_visit_quantiles_by_store(visit: DataFrame, accuracy: int = 10_000) -> DataFrame:

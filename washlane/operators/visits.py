@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from washlane.functions.calendar import add_months, date_lit, month_index, month_of, month_start
+from washlane.functions.calendar import add_months, date_lit, month_index, month_of, month_start, ts_lit
 from washlane.functions.text import feedback_key
 
 DAY_MICROS = 86_400_000_000.0
@@ -163,14 +163,15 @@ def monthly_active_vehicles(spark: SparkSession, subscription: DataFrame, visit:
     months_between = (last.year - first.year) * 12 + last.month - first.month
     spine = spark.range(months_between + 1).select(
         F.add_months(date_lit(first), F.col("id").cast("int")).alias("month"))
-    visiting = (visit.where(F.col("vehicle_id").isNotNull())
+    in_span = (F.col("visit_date") >= ts_lit(first)) & (F.col("visit_date") < ts_lit(add_months(last, 1)))
+    visiting = (visit.where(F.col("vehicle_id").isNotNull() & in_span)
                 .select("vehicle_id", month_of("visit_date").alias("month")).distinct()
                 .groupBy("month").agg(F.count(F.lit(1)).alias("visiting_vehicles")))
     lo, hi = date_lit(first), date_lit(last)
     spans = (subscription.where(F.col("vehicle_id").isNotNull() & (F.col("start_date") <= F.last_day(hi))
-                                & (F.col("end_date") >= lo) & (F.col("start_date") <= F.col("end_date")))
+                                & (F.col("end_date") >= lo))
              .select("vehicle_id", F.greatest(month_of("start_date"), lo).alias("m0"),
-                     F.least(month_of("end_date"), hi).alias("m1")))
+                     F.least(month_of("end_date"), hi).alias("m1")).where("m0 <= m1"))
     subscribed = (spans.select("vehicle_id", F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH")))
                                .alias("month"))
                   .distinct().groupBy("month").agg(F.count(F.lit(1)).alias("subscribed_vehicles")))

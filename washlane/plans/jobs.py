@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from washlane.functions.calendar import ts_lit
 from washlane.operators import integrity, maintenance
-from washlane.plans.params import AS_OF, CASCADE_DELETE_BEFORE
-from washlane.session import job_folder
-from washlane.sources.schema import SCHEMAS
+from washlane.plans.params import AS_OF, CASCADE_DELETE_BEFORE, RETIRED
+from washlane.session import job_folder, stored
+from washlane.sources.schema import SCHEMAS, TABLES
 from washlane.sources.snapshots import read_snapshot
-from washlane.sources.tables import assign_keys, read_tables, read_written_table, write_table
+from washlane.sources.tables import assign_keys, read_tables, table_path, write_table
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,42 +66,43 @@ def dedupe_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split visits into clean and quarantined rows; both are written, the verdicts returned."""
+    """Split visits into clean and quarantined rows, written apart; returns the verdicts."""
     t = read_tables(spark, tables_dir)
     folder = job_folder(spark, "quarantine_invalid_rows")
-    split = maintenance.quarantine_visits(t["visit"], t["subscription"], t["vehicle"], t["store"])
-    split.write.parquet(f"{folder}/verdicts")
-    verdicts = spark.read.parquet(f"{folder}/verdicts")
-    maintenance.write_quarantine(verdicts, f"{folder}/clean", f"{folder}/quarantined")
-    return verdicts.select("visit_id", "status", "reasons")
+    maintenance.quarantine_visits(t["visit"], t["subscription"], t["vehicle"], t["store"]).write.partitionBy(
+        "status").parquet(folder)
+    return spark.read.parquet(folder).select("visit_id", "status", "reasons")
 
 
-def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delete customers signed up before the cut-off day and everything depending on them."""
+def _delete_and_count(spark: SparkSession, tables_dir: str, job: str, doomed: dict[str, F.Column], names) -> DataFrame:
+    """Delete with all dependants, write what is left of the tables ``names`` and count their rows."""
     t = read_tables(spark, tables_dir)
-    folder = job_folder(spark, "cascade_delete")
-    counter = iter(range(1_000))
-
-    def materialize(df: DataFrame) -> DataFrame:
-        path = f"{folder}/_keys/{next(counter)}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    kept, _ = maintenance.cascade_delete(t, F.col("created_date") < ts_lit(CASCADE_DELETE_BEFORE), materialize)
-    names = ("wash_customer", "vehicle", "payment", "subscription", "visit")
+    folder = job_folder(spark, job)
+    kept, _ = maintenance.cascade_delete(t, doomed, lambda keys: stored(keys, f"{job}_keys"))
     for name in names:
-        write_table(kept[name], name, f"{folder}/{name}")
+        write_table(kept[name], name, table_path(folder, name))
     before = maintenance.row_counts({n: t[n] for n in names}, "rows_before")
-    after = maintenance.row_counts({n: read_written_table(spark, n, f"{folder}/{n}") for n in names}, "rows_after")
+    after = maintenance.row_counts(read_tables(spark, folder, names), "rows_after")
     return (before.join(after, "table_name")
             .select("table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
                     "rows_after"))
 
 
+def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete customers signed up before the cut-off day and everything depending on them."""
+    return _delete_and_count(spark, tables_dir, "cascade_delete",
+                             {"wash_customer": F.col("created_date") < ts_lit(CASCADE_DELETE_BEFORE)},
+                             ("wash_customer", "vehicle", "payment", "subscription", "visit"))
+
+
+def retire_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete a province, brand, store, plan and payment method and everything depending on them."""
+    doomed = {name: F.col(f"{name}_id" if name != "service_plan" else "plan_id") == key for name, key in RETIRED.items()}
+    return _delete_and_count(spark, tables_dir, "retire_master_data", doomed, TABLES)
+
+
 def payment_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the payment feed into a payment table keyed by id, then replay it to show idempotency."""
-    feed = read_tables(spark, tables_dir)["payment"]
+    """Merge the payment feed into a payment table keyed by id."""
     root = job_folder(spark, "payment_upsert")
-    maintenance.upsert_table(spark, root, feed, "payment_id", SCHEMAS["payment"])
-    maintenance.upsert_table(spark, root, feed, "payment_id", SCHEMAS["payment"])
+    maintenance.upsert_table(spark, root, read_tables(spark, tables_dir)["payment"], "payment_id", SCHEMAS["payment"])
     return read_snapshot(spark, root, SCHEMAS["payment"])

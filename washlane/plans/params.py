@@ -16,3 +16,6 @@ CASCADE_DELETE_BEFORE = dt.date(2024, 1, 1)
 
 # Offset added to every customer key by the re-keying job.
 REKEY_OFFSET = 1_000_000_000_000_000
+
+# Master data taken out of service: table -> key of the retired row.
+RETIRED = {"province": 8, "vehicle_brand": 5, "store": 7, "service_plan": 4, "payment_method": 3}

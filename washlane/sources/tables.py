@@ -76,16 +76,16 @@ def write_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists"
 
     Dated facts are partitioned by month (NULL dates land in the default
     partition); each partition's rows are clustered by the layout's sort keys.
-    Rows are routed to writers by month, so every file holds one month. The
-    month partition column holds 'yyyy-MM' text.
+    The month partition column holds 'yyyy-MM' text. ``read_tables`` opens a
+    folder of tables written as ``<name>.parquet``.
     """
     layout = LAYOUT.get(name, {})
     out = with_layout_columns(df, name)
     sort_keys = list(layout.get("sort", ()))
     if "month_of" in layout:
-        # one shuffle by (month, leading sort key): months stay apart, and a hot
-        # month is still spread over many writers by its sort key
-        out = out.repartition(F.col(MONTH_PARTITION), F.col(sort_keys[0]))
+        # ranges of (month, sort keys): few files per month, a busy month spread over
+        # several, and each file with a narrow range of keys
+        out = out.repartitionByRange(MONTH_PARTITION, *sort_keys)
         out = out.sortWithinPartitions(MONTH_PARTITION, *sort_keys)
         out.write.mode(mode).partitionBy(MONTH_PARTITION).parquet(path)
     elif sort_keys:
@@ -94,12 +94,21 @@ def write_table(df: DataFrame, name: str, path: str, mode: str = "errorifexists"
         out.write.mode(mode).parquet(path)
 
 
-def read_written_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read a table written by ``write_table``; the partition column is dropped."""
+def read_written_table(spark: SparkSession, name: str, path: str, since=None, until=None) -> DataFrame:
+    """Read a table written by ``write_table``; the partition column is dropped.
+
+    ``since`` and ``until`` bound a dated table to whole months, first and last
+    included, and only those months' files are read.
+    """
     schema = SCHEMAS[name]
-    if "month_of" in LAYOUT.get(name, {}):
-        schema = T.StructType([*schema.fields, T.StructField(MONTH_PARTITION, T.StringType(), True)])
-    return spark.read.schema(schema).parquet(path).select(*SCHEMAS[name].fieldNames())
+    if "month_of" not in LAYOUT.get(name, {}):
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(MONTH_PARTITION, T.StringType(), True)])).parquet(path)
+    if since is not None:
+        rows = rows.where(F.col(MONTH_PARTITION) >= f"{since:%Y-%m}")
+    if until is not None:
+        rows = rows.where(F.col(MONTH_PARTITION) <= f"{until:%Y-%m}")
+    return rows.select(*schema.fieldNames())
 
 
 def coerced(rows: DataFrame, field: T.StructField, safe: bool = False) -> F.Column:
