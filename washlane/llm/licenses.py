@@ -82,8 +82,8 @@ def license_notices(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES,
     wanted = _window_bands(templates, places).select("license", F.col("_runs").alias("_all"), "_band", "_least").distinct()
 
     texts = _word_runs(docs.select(F.col(key), F.col(text).alias("_text")), "_text").drop("_text")
-    here = F.filter(places, lambda r: r["run"].isin(*known))
-    texts = texts.withColumn("_runs", here).where(F.size("_runs") > 0)
+    # no filter on the runs here: pushed down to the scan, it would split the text anew for every run
+    texts = texts.withColumn("_runs", F.filter(places, lambda r: r["run"].isin(*known)))
     bands = _window_bands(texts, F.col("_runs"))
     matched = bands.join(F.broadcast(wanted), ["_band", "_least"])
     share = F.size(F.array_intersect("_all", F.transform("_runs", lambda r: r["run"]))) / F.size("_all")
