@@ -29,6 +29,14 @@ def test_written_ids_read_back_in_order(spark, scratch_dir, tokenizer, monkeypat
         start += len(ids)
 
 
+def test_single_words_are_encoded_as_by_the_tokenizer(tokenizer):
+    encoder = token_files.WordEncoder(tokenizer.to_str())
+    letters = [chr(c) for c in range(0x250) if chr(c).isalpha()]
+    words = [*letters, *(a + "a" + b for a, b in zip(letters, reversed(letters), strict=True)), *(a + "." for a in letters), "Straßen,", "été!!", "ÀÍÐ"]
+    for word in words:
+        assert np.frombuffer(encoder.encode(word), np.uint32).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(2)
     ids = np.concatenate([np.tile(rng.integers(0, 50, 40), 100), rng.integers(0, 900, 5000), np.zeros(3000, int)])

@@ -29,6 +29,8 @@ CACHED_WORDS = 700_000
 HASH_BITS = 20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 PUNCTUATION = ".,;:!?*&%$#|"
+#: Byte-level vocabularies show UTF-8 bytes as characters; those without a visible one are numbered on from 256.
+BYTE_SIGNS = {byte: 256 + 33 + k for k, byte in enumerate([*range(0x7F, 0xA1), 0xAD])}
 SHARD = ("part int, number int, n_tokens long, vocabulary long, doc_ids array<long>, doc_tokens array<long>, "
          "rules binary, lengths binary, symbols binary")
 
@@ -36,9 +38,9 @@ SHARD = ("part int, number int, n_tokens long, vocabulary long, doc_ids array<lo
 class WordEncoder:
     """Encodes texts word by word, remembering what the tokenizer made of each word.
 
-    Right for tokenizers that split at white space and drop it. Words of ASCII
-    letters with closing punctuation are looked up without it; all others go
-    through the whole tokenizer.
+    Right for byte-level tokenizers that lower-case, split at white space and
+    drop it. Words of Western European letters with closing punctuation are
+    looked up without it; all others go through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -52,11 +54,12 @@ class WordEncoder:
 
     def _learn(self, word: str) -> bytes:
         core = word.rstrip(PUNCTUATION)
-        if core.isascii() and core.isalpha():
+        if core.isalpha() and (core.isascii() or max(core) <= "ÿ"):
             low = core.lower()
             ids = self.letters.get(low)
             if ids is None:
-                ids = np.array([t.id for t in self.model.tokenize(low)], np.uint32).tobytes()
+                shown = low if low.isascii() else low.encode().decode("latin-1").translate(BYTE_SIGNS)
+                ids = np.array([t.id for t in self.model.tokenize(shown)], np.uint32).tobytes()
                 self.letters[low] = ids
             if len(core) < len(word):
                 ids += self.whole.get(tail := word[len(core):]) or self.whole.setdefault(tail, self._ids(tail))
