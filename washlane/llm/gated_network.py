@@ -21,7 +21,7 @@ STATE = 8            # numbers of state per direction
 GROUPS = (3, 4)      # letters per group, word edges included
 GROUP_BITS = 20
 LEAST_TEXTS, LEAST_SHARE = 10, 0.01  # a word or group is known from so many training texts on
-KNOWN_WORDS = 500_000  # words whose inputs a task keeps at hand
+KNOWN_WORDS = 150_000  # words whose inputs a task keeps at hand
 WINDOWS_AT_ONCE = 2_048
 STEPS, BATCH, REFRESH = 240, 32, 60
 RATE, VECTOR_RATE = 0.01, 0.5

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from washlane.llm.gated_network import fit
 THRESHOLD = 0.7
 TRAIN_TEXTS = {1: 1_000, 0: 2_000}  # toxic and other labelled texts to train on, at most
 TRAIN_BYTES = 20_000                # longer texts are not used for training
-PART_CHARS = 2_000_000
+PART_BYTES = 500_000                # texts that a task scores at once; a longer text is a part of its own
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -42,17 +43,16 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Da
         return docs.withColumn("toxicity", F.lit(0.0))
     network = docs.sparkSession.sparkContext.broadcast(fit(*zip(*texts, strict=True)))
 
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts, scores, part, size = batch.fillna("").tolist(), [], [], 0
-            for k, text in enumerate(texts, 1):
-                part.append(text)
-                size += len(text)
-                if size >= PART_CHARS or k == len(texts):
-                    scores.extend(network.value.scores(part))
-                    part, size = [], 0
-            yield pd.Series(scores, dtype="float64")
+            scores, first, size = [], 0, 0
+            for k, length in enumerate(pc.binary_length(batch).to_pylist(), 1):
+                size += length or 0
+                if size >= PART_BYTES or k == len(batch):
+                    scores.extend(network.value.scores([t or "" for t in batch.slice(first, k - first).to_pylist()]))
+                    first, size = k, 0
+            yield pa.array(scores, pa.float64())
 
     return docs.withColumn("toxicity", scored("text"))
 
