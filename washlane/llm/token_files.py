@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 LEAST_USES = 16      # a pair must occur this often in its shard to become a rule
 LEAST_GAIN = 0.03    # stop when a round shortens the sequence by less
 LEAST_ROOM = 512     # a round for fewer new symbols is not worth counting the pairs again
-CACHED_WORDS = 1_000_000
-HASH_BITS = 20
+CACHED_WORDS = 600_000
+HASH_BITS = 19
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 PUNCTUATION = ".,;:!?*&%$#|"
 #: Byte-level vocabularies show UTF-8 bytes as characters; those without a visible one are numbered on from 256.
