@@ -14,18 +14,29 @@ from washlane.llm.jobs import read_table
 from washlane.session import job_folder, stored
 
 
+ROWS_AT_ONCE = 2_000  # texts that Spark hands to a Python task together; its default suits short rows
+
+
+def with_short_batches(spark: SparkSession) -> None:
+    """Make the session pass fewer rows at once, so that long texts do not fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not read as toxic."""
+    with_short_batches(spark)
     return toxicity.without_toxic(docs, read_table(spark, sf_dir, "labels").select("doc_id", "toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    with_short_batches(spark)
     return simhash.without_near_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of benchmark items."""
+    with_short_batches(spark)
     return decontamination.without_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -36,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of all documents; returns where each document lies in them, read back."""
+    with_short_batches(spark)
     folder = job_folder(spark, "token_files")
     token_files.write_token_files(docs, folder, token_files.tokenizer_path("word_bpe_49k.json"))
     return token_files.read_token_files(spark, folder).drop("ids")
