@@ -23,3 +23,18 @@ def test_same_licences_as_by_comparing_all_texts(spark):
     got = {(r["doc_id"], r["license"]): r["share"] for r in license_notices(documents(spark, texts)).collect()}
     assert got == expected and len(expected) > 10
     assert license_notices(documents(spark, {})).count() == 0
+
+
+def names(spark, texts):
+    found = {k: set() for k in texts}
+    for row in license_notices(documents(spark, texts)).collect():
+        found[row["doc_id"]].add(row["license"])
+    return found
+
+
+def test_related_licences_are_told_apart(spark):
+    short, header = LICENSES[4][1], LICENSES[5][1]
+    texts = {1: short, 2: header, 3: short.replace("3", "2"), 4: header.replace("version 3", "version 2"), 5: header.replace("GNU", "GNU Lesser"),
+             6: header.replace("GNU", "GNU Affero"), 7: header.replace("version 3", "version 2") + "\n" + header.replace("GNU", "GNU Lesser"),
+             8: header.replace("License as", "License (GPL) as")}
+    assert {k for k, found in names(spark, texts).items() if "GPL-3.0" in found} == {1, 2, 8}

@@ -7,10 +7,18 @@ and short windows catch the notices that stand within a longer licence text. A
 window that shares the fraction s of its runs with a window of a licence text
 shares a minimum hash with probability 1 - (1 - s) ** BANDS: over 0.99 for
 s = 1/4. Each licence retrieved this way is then checked exactly.
+
+Notices of related licences differ in a word or a digit only. So a document must
+also have the phrases that tell a licence from its relatives, as far apart as in
+the licence text: the name from one notice and the version from another do not
+make a third licence.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +26,7 @@ RUN = 5
 WINDOWS = (4, 64)  # runs of words
 BANDS = 16
 LEAST_SHARE = 0.8  # of a licence text's runs that a document must have
+SHIFT = 5  # words that may be missing or added between two telling phrases
 
 #: Published licence texts and the notices by which documents name a licence.
 LICENSES = [
@@ -42,6 +51,22 @@ LICENSES = [
                 "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 ]
 
+#: Phrases of up to ``RUN`` words that a document must have where the text of a licence has them.
+TELLING = {
+    "Apache-2.0": ["version 2 0"],
+    "GPL-3.0": ["gnu general public license", "version 3"],
+    "CC-BY-NC-4.0": ["noncommercial 4 0", "nc 4 0"],
+    "MPL-2.0": ["mozilla public license", "v 2 0"],
+}
+
+
+def _telling_places(license_name: str, text: str) -> list[list[int]]:
+    """For each telling phrase in a licence text, the numbers of the word runs that hold all of it."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    runs = [f" {' '.join(words[k:k + RUN])} " for k in range(len(words) - RUN + 1)]
+    places = [[k for k, run in enumerate(runs) if f" {phrase} " in run] for phrase in TELLING.get(license_name, [])]
+    return [found for found in places if found]
+
 
 def _word_runs(rows: DataFrame, text: str) -> DataFrame:
     """``rows`` plus ``_runs``: a hash of each run of five words, ignoring case and punctuation."""
@@ -51,41 +76,63 @@ def _word_runs(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("_runs", F.transform(starts, lambda k: F.xxhash64(F.slice("_words", k, RUN)))).drop("_words")
 
 
-def _least_hash(runs: str, band: int) -> Column:
-    return F.array_min(F.transform(runs, lambda run: F.xxhash64(run, F.lit(band))))
+def _with_window_hashes(rows: DataFrame) -> DataFrame:
+    """``rows`` plus ``_hashes``: the distinct minimum hashes of all windows with any of the runs ``_runs`` (run, at)."""
+    def windows(half: int) -> Column:
+        numbers = F.transform("_runs", lambda r: F.floor(r["at"] / half).cast("int"))
+        numbers = F.array_union(numbers, F.transform(numbers, lambda n: n - 1))
+        return F.transform(numbers, lambda n: F.transform(
+            F.filter("_runs", lambda r: (r["at"] >= n * half) & (r["at"] < (n + 2) * half)), lambda r: r["run"]))
+
+    def least(runs: Column) -> Column:
+        return F.array(*[F.xxhash64(F.array_min(F.transform(runs, lambda run: F.xxhash64(run, F.lit(band)))), F.lit(band)) for band in range(BANDS)])
+    inside = F.array_distinct(F.concat(*[windows(w // 2) for w in WINDOWS]))
+    return rows.withColumn("_hashes", F.array_distinct(F.flatten(F.transform(inside, least))))
+
+
+def _constant(values: list, kind: str) -> Column:
+    """An array constant, passed to the optimizer as one text."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
 
+def _tells(runs: str, telling: str) -> Column:
+    """Whether ``runs`` (run, at) have a run of each telling phrase, all in one place."""
+    def starts(phrase: Column) -> Column:  # where the licence text would start in the document
+        return F.flatten(F.transform(phrase, lambda t: F.transform(F.filter(runs, lambda r: r["run"] == t["run"]), lambda r: r["at"] - t["at"])))
 
-def _window_bands(rows: DataFrame, found: Column) -> DataFrame:
-    """One row per window with any of the runs ``found`` (run, at) and band; other columns stay."""
-    rows = rows.withColumn("_found", found).withColumn("_half", F.explode(F.array(*[F.lit(w // 2) for w in WINDOWS])))
-    number = F.transform("_found", lambda r: (r["at"] / F.col("_half")).cast("int"))
-    rows = rows.withColumn("_numbers", number)
-    rows = rows.withColumn("_number", F.explode(F.array_union("_numbers", F.transform("_numbers", lambda n: n - 1))))
-    rows = rows.withColumn("_from", F.col("_number") * F.col("_half"))
-    inside = F.filter("_found", lambda r: (r["at"] >= F.col("_from")) & (r["at"] < F.col("_from") + 2 * F.col("_half")))
-    rows = rows.withColumn("_inside", F.transform(inside, lambda r: r["run"]))
-    least = F.array(*[_least_hash("_inside", band) for band in range(BANDS)])
-    return rows.select("*", F.posexplode(least).alias("_band", "_least")).drop("_numbers", "_number", "_from", "_inside", "_half", "_found")
+    def near(found: Column) -> Column:
+        return F.flatten(F.transform(found, lambda at: F.sequence(at - SHIFT, at + SHIFT)))
+    first = starts(F.get(telling, F.lit(0)))
+    common = F.aggregate(F.slice(telling, 2, F.greatest(F.size(telling), F.lit(1))), first, lambda left, phrase: F.array_intersect(left, near(starts(phrase))))
+    return (F.size(telling) == 0) | (F.size(common) > 0)
 
 
 def license_notices(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, license, share) for each licence that a document quotes or names.
 
     ``share`` is the highest share of a licence text's word runs found in the
-    document, from ``LEAST_SHARE`` on. Rows that share a key are reported
+    document, from ``LEAST_SHARE`` on; its telling phrases must be there too. Rows that share a key are reported
     together. Texts without a match, NULL ones included, give no row.
     """
     spark = docs.sparkSession
-    templates = _word_runs(spark.createDataFrame(licenses, "license string, _text string"), "_text").select("license", F.array_distinct("_runs").alias("_runs"))
-    known = sorted({run for row in templates.collect() for run in row["_runs"]})  # a few hundred
+    rows = [(number, name, body, _telling_places(name, body)) for number, (name, body) in enumerate(licenses)]
+    templates = _word_runs(spark.createDataFrame(rows, "_number int, license string, _text string, _places array<array<int>>"), "_text")
     places = F.transform("_runs", lambda run, at: F.struct(run.alias("run"), at.alias("at")))
-    wanted = _window_bands(templates, places).select("license", F.col("_runs").alias("_all"), "_band", "_least").distinct()
+    telling = F.transform("_places", lambda phrase: F.transform(phrase, lambda k: F.get(places, k)))
+    templates = templates.select("_number", "license", telling.alias("_telling"), F.array_distinct("_runs").alias("_all"), places.alias("_runs"))
+    known, owners = set(), defaultdict(list)  # a few hundred runs, and the licence texts with each hash
+    for row in _with_window_hashes(templates).collect():
+        known.update(row["_all"])
+        for value in row["_hashes"]:
+            owners[value].append(row["_number"])
 
     texts = _word_runs(docs.select(F.col(key), F.col(text).alias("_text")), "_text").drop("_text")
     # no filter on the runs here: pushed down to the scan, it would split the text anew for every run
-    texts = texts.withColumn("_runs", F.filter(places, lambda r: r["run"].isin(*known)))
-    bands = _window_bands(texts, F.col("_runs"))
-    matched = bands.join(F.broadcast(wanted), ["_band", "_least"])
+    texts = _with_window_hashes(texts.withColumn("_runs", F.filter(places, lambda r: r["run"].isin(*sorted(known)))))
+    hashes, numbers = _constant(list(owners), "long"), _constant([" ".join(map(str, n)) for n in owners.values()], "string")
+    alike = F.transform(F.array_intersect("_hashes", hashes), lambda h: F.split(F.get(numbers, F.array_position(hashes, h).cast("int") - 1), " ").cast("array<int>"))
+    found = texts.select(key, "_runs", F.explode_outer(F.array_distinct(F.flatten(alike))).alias("_number"))
+    matched = found.join(F.broadcast(templates.drop("_runs")), "_number")
     share = F.size(F.array_intersect("_all", F.transform("_runs", lambda r: r["run"]))) / F.size("_all")
-    return (matched.select(key, "license", share.alias("share")).where(F.col("share") >= LEAST_SHARE)
+    return (matched.withColumn("share", share).where((F.col("share") >= LEAST_SHARE) & _tells("_runs", "_telling"))
             .groupBy(key, "license").agg(F.max("share").alias("share")))
