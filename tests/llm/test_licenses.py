@@ -38,3 +38,24 @@ def test_related_licences_are_told_apart(spark):
              6: header.replace("GNU", "GNU Affero"), 7: header.replace("version 3", "version 2") + "\n" + header.replace("GNU", "GNU Lesser"),
              8: header.replace("License as", "License (GPL) as")}
     assert {k for k, found in names(spark, texts).items() if "GPL-3.0" in found} == {1, 2, 8}
+
+
+def test_each_common_licence_gets_its_own_row(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or"
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    bsd = ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "
+           "\"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING")
+    clause = ("3. Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products derived from this "
+              "software without specific prior written permission. ")
+    later = " (at your option) any later version."
+    texts = {"GPL-2.0": "This program is free software; " + gnu.format("General Public", 2) + later, "LGPL-2.1": "This library is free software; " + gnu.format("Lesser General Public", 2.1) + later,
+             "AGPL-3.0": "This program is free software: " + gnu.format("Affero General Public", 3) + later, "LGPL-3.0": "see the GNU Lesser General Public License v3.0",
+             "ISC": isc + ", provided that the above copyright notice and this permission notice appear in all copies.",
+             "0BSD": isc + ". THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH", "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(clause),
+             "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-SA-3.0": "Text is under CC BY-SA 3.0.",
+             "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+             "CC0-1.0": "Given away under CC0 1.0 Universal.", "Unlicense": "This is free and unencumbered software released into the public domain.",
+             "MIT": "This project is licensed under the MIT License.", "MPL-1.1": "Mozilla Public License, version 1.1"}
+    found = names(spark, dict(enumerate(texts.values())))
+    assert found == {k: {name} for k, name in enumerate(texts)}

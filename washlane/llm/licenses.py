@@ -49,20 +49,78 @@ LICENSES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
                 "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file "
+                "except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
+    ("MIT-0", "and to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY "
+              "KIND, EXPRESS OR IMPLIED"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+             "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+                     "disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY "
+                     "THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"),
+    *[("BSD-3-Clause", f"in the documentation and/or other materials provided with the distribution. {number}Neither the name of the copyright "
+                       "holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+                       "without specific prior written permission.") for number in ("", "3. ")],
+    ("BSD-4-Clause", "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+                     "This product includes software developed by"),
+    ("BSD-2-Clause", "under the BSD 2-Clause License"), ("BSD-2-Clause", "the 2-Clause BSD License"), ("BSD-2-Clause", "under the Simplified BSD License"),
+    ("BSD-3-Clause", "under the BSD 3-Clause License"), ("BSD-3-Clause", "the 3-Clause BSD License"), ("BSD-3-Clause", "under the New BSD License"),
+    ("BSD-3-Clause", "under the Modified BSD License"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any "
+             "damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "The person who associated a work with this deed has dedicated the work to the public domain"),
+    ("CC0-1.0", "under the CC0 1.0 Universal"), ("CC0-1.0", "under CC0 1.0 Universal"), ("CC0-1.0", "Creative Commons CC0 1.0"),
+    ("CC0-1.0", "Creative Commons Zero 1.0"), ("CC0-1.0", "Creative Commons Zero v1.0 Universal"),
+    *[(name, f"{verb} the {name} License") for name in ("MIT", "ISC", "BSD") for verb in ("Licensed under", "Released under", "Distributed under", "the terms of")],
 ]
 
+#: (licence, name, version) of licences whose notices give a version.
+VERSIONED = [
+    ("Apache-2.0", "Apache License", "2.0"), ("Apache-1.1", "Apache Software License", "1.1"),
+    ("MPL-1.1", "Mozilla Public License", "1.1"), ("MPL-2.0", "Mozilla Public License", "2.0"),
+    ("EPL-1.0", "Eclipse Public License", "1.0"), ("EPL-2.0", "Eclipse Public License", "2.0"),
+    ("BSL-1.0", "Boost Software License", "1.0"), ("Artistic-2.0", "The Artistic License", "2.0"),
+    ("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"), ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
 #: Phrases of up to ``RUN`` words that a document must have where the text of a licence has them.
-TELLING = {
-    "Apache-2.0": ["version 2 0"],
-    "GPL-3.0": ["gnu general public license", "version 3"],
-    "CC-BY-NC-4.0": ["noncommercial 4 0", "nc 4 0"],
-    "MPL-2.0": ["mozilla public license", "v 2 0"],
-}
+TELLING = {"MIT-0": ["do so the software"], "ISC": ["granted provided that"], "0BSD": ["granted the software"],
+           "BSD-2-Clause": ["distribution this software"], "BSD-3-Clause": ["distribution neither", "distribution 3 neither"]}
+
+
+def _plain(text: str) -> str:
+    """The words of a text in lower case, ignoring punctuation."""
+    return " ".join(re.findall(r"[^\W_]+", text.lower()))
+
+
+for _license, _name, _version in VERSIONED:
+    _numbers = [f"{_name.split()[-1]} {_version}", f"v{_version}", f"v. {_version}", f"version {_version}"]
+    TELLING[_license] = [_plain(phrase) for phrase in (_name, *_numbers)]
+    _notices = [f"{_name} {number}" for number in (_version, *_numbers[1:])]
+    LICENSES += [(_license, notice if len(_plain(notice).split()) >= RUN else f"the {notice}") for notice in _notices]
+    if _name.startswith("GNU"):
+        LICENSES += [(_license, f"{who} is free software{sign} you can redistribute it and/or modify it under the terms of the {_name} as published by "
+                                f"the Free Software Foundation; either version {_version} of the License, or (at your option) any later version.")
+                     for who, sign in (("This program", ":"), ("This library", ";"))]
+        LICENSES += [(_license, f"under the terms of the {_name} as published by the Free Software Foundation, version {_version}")]
+for _short, _long in CREATIVE_COMMONS.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _name = _long if _version == "4.0" else _long.replace("NoDerivatives", "NoDerivs")
+        _license = f"CC-{_short}-{_version}"
+        TELLING[_license] = [_plain(f"{part.split('-')[-1]} {_version}") for part in (_name, _short)]
+        LICENSES += [(_license, f"Creative Commons {_name} {_version}"), (_license, f"under CC {_short} {_version}"), (_license, f"CC {_short} {_version} License")]
 
 
 def _telling_places(license_name: str, text: str) -> list[list[int]]:
     """For each telling phrase in a licence text, the numbers of the word runs that hold all of it."""
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = _plain(text).split()
     runs = [f" {' '.join(words[k:k + RUN])} " for k in range(len(words) - RUN + 1)]
     places = [[k for k, run in enumerate(runs) if f" {phrase} " in run] for phrase in TELLING.get(license_name, [])]
     return [found for found in places if found]
