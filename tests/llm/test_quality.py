@@ -46,3 +46,8 @@ def test_score_is_the_mean_log_ratio(spark):
     n = quality.BUCKETS
     expected = sorted([math.log(2 / (n + 4)) - math.log(3 / (n + 8)), math.log(2 / (n + 4)) - math.log(2 / (n + 8)), math.log(1 / (n + 4)) - math.log(2 / (n + 8))])
     assert min(weights) == pytest.approx(expected[0]) and max(weights) == pytest.approx(expected[-1])
+
+
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text")
+    assert set(quality.bucket_weights(docs, docs.select("doc_id")).first()["weights"]) == {0.0}  # both distributions are the same

@@ -22,7 +22,6 @@ SMOOTHING = 1.0  # added to every bucket's count in both distributions
 REPEAT_WINDOW = 8
 LEAST_WORDS = 20
 LEAST_QUALITY = -0.2  # ordinary prose scores about 0, texts full of signs or capitals below -0.8
-TRUSTED = 20_000  # documents that the trusted distribution is counted from, at most
 
 
 def text_rules(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -80,11 +79,10 @@ def _bucket(ngram: Column) -> Column:
 def bucket_weights(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row with an array of ``BUCKETS`` log ratios: how the trusted documents use a bucket against all documents.
 
-    ``trusted`` has the column ``key``. Up to ``TRUSTED`` of its documents are
-    read, spread evenly over the ids; the other distribution counts everything.
+    ``trusted`` has the column ``key``. All of its documents are counted.
     """
-    chosen = trusted.select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(TRUSTED)
-    marked = docs.select(key, "text").join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left")
+    chosen = trusted.select(F.col(key).alias("_key")).distinct()
+    marked = docs.select(key, "text").join(chosen, F.col(key) == F.col("_key"), "left")
     found = _with_ngrams(marked).select(F.col("_key").isNotNull().cast("long").alias("good"),
                                         F.explode(F.concat("_pieces", "_pairs")).alias("ngram"))
     counts = found.withColumn("bucket", _bucket(F.col("ngram"))).groupBy("bucket").agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("raw"))
