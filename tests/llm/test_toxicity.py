@@ -33,6 +33,18 @@ def test_held_out_texts_are_told_apart(spark):
     assert all(0 <= x <= 1 for x in got.values())
 
 
+def test_long_and_missing_texts_do_not_use_up_the_places(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAIN_TEXTS", {1: 5, 0: 5})
+    long, short = "word " * 5000, "a few words"
+    texts = {k: None if k < 100 else long if k < 200 else short for k in range(50, 210)}
+    labels = spark.createDataFrame([(k, k % 2) for k in range(210)], "doc_id long, toxic int")
+    chosen = toxicity.training_texts(documents(spark, texts), labels)
+    free = [k % 2 for k in range(200, 210) if zlib.crc32(str(k).encode()) % 3 != 1]
+    assert sorted(toxic for text, toxic in chosen if text == short) == sorted(map(bool, free))
+    only_long = toxicity.training_texts(documents(spark, {k: long for k in range(40)}), labels)
+    assert {toxic for _, toxic in only_long} == {True, False}
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs, labels = documents(spark, {1: "a b", 2: None}), spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.without_toxic(docs, labels).count() == 2

@@ -6,14 +6,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from washlane.llm.gated_network import fit
 
 THRESHOLD = 0.7
 TRAIN_TEXTS = {1: 1_000, 0: 2_000}  # toxic and other labelled texts to train on, at most
-TRAIN_BYTES = 20_000                # longer texts are not used for training
+TRAIN_BYTES = 20_000                # longer texts are used for training only where others are missing
 PART_BYTES = 500_000                # texts that a task scores at once; a longer text is a part of its own
 
 
@@ -23,12 +23,19 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> list[tuple[str, bool]]:
-    """Up to ``TRAIN_TEXTS`` labelled texts of each kind, spread evenly over the ids."""
+    """Up to ``TRAIN_TEXTS`` labelled texts of each kind, spread evenly over the ids.
+
+    Texts above ``TRAIN_BYTES`` fill up what the others leave free, the shortest
+    first, until the texts of a kind have that many bytes each on average.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(key)).groupBy(key).agg(F.max("toxic").alias("_toxic"))
-    picked = [known.where(F.col("_toxic") == kind).orderBy(F.xxhash64(key), key).limit(n) for kind, n in TRAIN_TEXTS.items()]
+    sizes = docs.where(F.col("text").rlike(r"\S")).groupBy(key).agg(F.max(F.octet_length("text")).alias("_size"))
+    order = [F.greatest("_size", F.lit(TRAIN_BYTES)), F.xxhash64(key), F.col(key)]
+    before = F.sum("_size").over(Window.orderBy(*order)) - F.col("_size")
+    picked = [known.where(F.col("_toxic") == kind).join(sizes, key).orderBy(*order).limit(n)
+              .withColumn("_before", before).where(F.col("_before") < n * TRAIN_BYTES).select(key, "_toxic") for kind, n in TRAIN_TEXTS.items()]
     picked = F.broadcast(picked[0].union(picked[1]).withColumnRenamed(key, "_key"))  # a few thousand ids
-    rows = (docs.join(picked, F.col(key) == F.col("_key")).where(F.octet_length("text") <= TRAIN_BYTES)
-            .select("_key", "text", "_toxic").collect())
+    rows = docs.where(F.col("text").isNotNull()).join(picked, F.col(key) == F.col("_key")).select("_key", "text", "_toxic").collect()
     return [(r["text"], r["_toxic"] == 1) for r in sorted(rows, key=tuple) if r["text"].strip()]
 
 
