@@ -78,3 +78,10 @@ def test_index_finds_every_occurrence():
     for phrase, n, a, b in zip(phrases, lengths, low, high, strict=True):
         places = [k for k in range(len(text) - n + 1) if (text[k:k + n] == phrase[:n]).all()]
         assert sorted(index.positions(np.arange(a, b))) == places
+
+
+def test_items_without_an_id_are_found_and_cut(spark):
+    docs, items = documents(spark, {1: "before " + prose(12, 1) + " after"}), benchmark(spark, [(None, prose(12, 1)), ("b1", prose(12, 2))])
+    found = by_key(decontamination.benchmark_hits(docs, items))[1]
+    assert found["_spans"] == [{"start": 1, "end": 13}] and found["_items"] == []
+    assert by_key(decontamination.without_benchmark_passages(docs, items))[1]["text"] == "before \n after"

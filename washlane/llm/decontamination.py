@@ -37,13 +37,13 @@ def words_of(text: bytes) -> list[bytes]:
 class Phrases:
     """The distinct windows of some benchmark items, as word numbers from 1."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         self.vocabulary: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
             for start in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners.setdefault(tuple(ids[start:start + window]), set()).add(item)
+                owners.setdefault(tuple(ids[start:start + window]), set()).update([] if item is None else [item])
         self.owners = [sorted(x) for x in owners.values()]
         self.lengths = np.array([len(p) for p in owners], np.int64)
         self.table = np.zeros((len(owners), window), np.int32)
@@ -123,11 +123,11 @@ ITEMS = pa.list_(pa.string())
 FOUND = "_n_words long, _spans array<struct<start: long, end: long>>, _items array<string>"
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str, bytes]]]:
+def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, bytes]]]:
     """The benchmark in blocks of bounded size, one of which is on the driver at a time."""
     block, size = [], 0
     rows = benchmark.select(F.col(item).cast("string"), F.encode(F.col(text), "UTF-8"))
-    for name, value in rows.where(F.col(item).isNotNull() & F.col(text).isNotNull()).toLocalIterator():
+    for name, value in rows.where(F.col(text).isNotNull()).toLocalIterator():
         block.append((name, bytes(value)))
         size += len(value)
         if size >= BLOCK_BYTES:
@@ -141,7 +141,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, text
     """``docs`` plus ``_n_words``, ``_spans`` (merged hit words, [start, end)) and ``_items`` (ids as text).
 
     Any document and any benchmark item may be empty or NULL: such texts have no
-    words and no hits. A benchmark above ``BLOCK_BYTES`` is searched for in
+    words and no hits. An item without an id is searched for too, but is not
+    among ``_items``. A benchmark above ``BLOCK_BYTES`` is searched for in
     several passes over the documents, each stored before the next.
     """
     context, passes = docs.sparkSession.sparkContext, None
