@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washlane.llm import (decontamination, licenses, mixing, quality, repeats, simhash, token_files, toxicity,
-                          url_rules, warc)
+from washlane.llm import (alignment, backoff, decontamination, licenses, mixing, quality, repeats, search, simhash,
+                          token_files, toxicity, url_rules, warc)
 from washlane.session import job_folder
 
 #: (action, host, path): what is allowed or blocked for a host with its subdomains and a start of the path.
@@ -85,3 +85,22 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "archives")
     warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of each document under an n-gram model; a seventh of them is kept from its training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return backoff.with_scores(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in each document."""
+    files = map(token_files.tokenizer_path, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.aligned_texts(read_table(spark, tables_dir, "documents"), *files)
