@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from washlane.llm.shard_sums import joined_sums, shard_sums
+from washlane.llm.shard_sums import joined_sums, packed, shard_sums, unpacked
 from washlane.session import job_folder
 
 SHARD_BYTES = 4_000_000
@@ -145,9 +145,9 @@ def _shards(batches: Iterator[pa.RecordBatch], both: Tokenizers) -> Iterator[pa.
             "shard": [f"{part}-{number}"], "ids": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.concat_arrays(keys)),
             **{c: pa.array([figures[c]], pa.list_(pa.int64())) for c in ("n_a", "n_b", "n_groups")}, "sums": [figures["sums"]],
             "entries": pa.array([np.bincount(text, minlength=len(texts))], pa.list_(pa.int64())),
-            "pairs": [_packed(pair)], "links": [_packed(links)],
+            "pairs": [_compressed(pair)], "links": [_compressed(links)],
             "twins": pa.array([np.bincount(pair[~other], minlength=twins)], pa.list_(pa.int64())),
-            "keys": [listed.tobytes()], "counts": [uses.astype(np.uint32).tobytes()]})
+            "keys": [packed(listed)], "n_keys": [len(listed)], "counts": [uses.astype(np.uint32).tobytes()]})
 
     for batch in batches:
         for row, value in enumerate(batch.column(1)):
@@ -163,11 +163,11 @@ def _shards(batches: Iterator[pa.RecordBatch], both: Tokenizers) -> Iterator[pa.
         yield shard()
 
 
-def _packed(numbers: np.ndarray) -> bytes:
+def _compressed(numbers: np.ndarray) -> bytes:
     return pa.compress(numbers.astype(np.uint32).tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(value: bytes, n: int) -> np.ndarray:
+def _restored(value: bytes, n: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(value, 4 * n, "zstd"), np.uint32).astype(np.int64)
 
 
@@ -201,7 +201,7 @@ def aligned_texts(docs: DataFrame, merges_file: str, pieces_file: str, key: str
 
     folder, columns = job_folder(spark, "aligned_shards"), (
         f"shard string, ids array<{key_type}>, n_a array<long>, n_b array<long>, n_groups array<long>, sums array<string>, "
-        "entries array<long>, pairs binary, links binary, twins array<long>, keys binary, counts binary")
+        "entries array<long>, pairs binary, links binary, twins array<long>, keys binary, n_keys long, counts binary")
     docs.select(key, text).mapInArrow(lambda batches: _shards(batches, _tokenizers(*files.value)), columns).write.parquet(folder)
     shards = spark.read.schema(columns).parquet(folder)
 
@@ -213,7 +213,10 @@ def aligned_texts(docs: DataFrame, merges_file: str, pieces_file: str, key: str
         np.maximum.at(most, first_of(keys), sums)
         return np.flatnonzero(most), most[most > 0]
 
-    sums = shard_sums(shards, most_per_id)
+    def listed(shard: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+        return unpacked(shard["keys"].as_py(), shard["n_keys"].as_py()), np.frombuffer(shard["counts"].as_py(), np.uint32)
+
+    sums = shard_sums(shards.select("shard", "n_keys", "keys", "counts"), listed, most_per_id)
     same, best = np.zeros(twins, np.int64), np.zeros(twins, np.int64)  # as long as the vocabulary
     for n, count in shards.select("twins").mapInArrow(_twin_counts, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
         same[n] = best[n] = count
@@ -225,8 +228,8 @@ def aligned_texts(docs: DataFrame, merges_file: str, pieces_file: str, key: str
     def counted(shard: pa.Table, added: pa.Table) -> pa.Table:
         row, (same, best) = {c: shard[c][0] for c in shard.column_names}, tables.value
         entries = row["entries"].values.to_numpy()
-        pairs, links = (_unpacked(row[c].as_py(), int(entries.sum())) for c in ("pairs", "links"))
-        other = first_of(np.frombuffer(row["keys"].as_py(), np.uint64))
+        pairs, links = (_restored(row[c].as_py(), int(entries.sum())) for c in ("pairs", "links"))
+        other = first_of(unpacked(row["keys"].as_py(), row["n_keys"].as_py()))
         count = np.concatenate([same, joined_sums(added)])[pairs]
         top = np.concatenate([best, best[other]])[pairs]
         ends = np.cumsum(entries)

@@ -12,6 +12,7 @@ automaton that its texts can reach.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 from washlane.llm.shard_sums import joined_sums, shard_sums
 from washlane.session import job_folder
 
-SHARD_TOKENS = 250_000
-ORDER = 2        # words per n-gram, at most
-STRENGTH = 1000.0 # how many uses of a context its shorter context counts for
-END = 0          # the token after each text, and what the first word follows
+SHARD_TOKENS = 400_000
+ORDER = 2          # words per n-gram, at most
+STRENGTH = 1000.0  # how many uses of a context its shorter context counts for
+END = 0            # the token after each text, and what the first word follows
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,21 +52,18 @@ def ngrams(words: np.ndarray, tokens: np.ndarray, order: int) -> list[np.ndarray
 
 
 def _shards(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Texts as numbers of their distinct words, with the shard's n-grams and their uses in training texts."""
+    """Shards of texts as numbers of their distinct words."""
     part, number = TaskContext.get().partitionId(), 0
     names, keys, learn, sizes, tokens = {b"": END}, [], [], [], [np.array([END])]
 
     def shard() -> pa.RecordBatch:
         words, stream = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names)), np.concatenate(tokens)
-        grams, at = np.unique(np.concatenate(ngrams(words, stream, order)), return_inverse=True)
-        used = np.append(False, np.repeat(learn, sizes))
-        counts = np.bincount(at, np.tile(used, order), len(grams)).astype(np.uint32)
-        listed = grams != 0
+        grams = np.unique(np.concatenate(ngrams(words, stream, order)))
         return pa.RecordBatch.from_pydict({
             "shard": [f"{part}-{number}"], "ids": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.concat_arrays(keys)),
-            "sizes": [np.array(sizes, np.int64).tobytes()], "words": [words.tobytes()],
+            "sizes": pa.array([sizes], pa.list_(pa.int64())), "learn": pa.array([learn], pa.list_(pa.bool_())), "words": [words.tobytes()],
             "tokens": [pa.compress(stream.astype(np.uint32).tobytes(), "zstd", asbytes=True)], "n_tokens": [len(stream)],
-            "n_learned": [int(used.sum())], "keys": [grams[listed].tobytes()], "counts": [counts[listed].tobytes()]})
+            "n_learned": [int(np.dot(learn, sizes))], "n_keys": [int((grams != 0).sum())]})
 
     held = 0
     for batch in batches:
@@ -87,6 +85,21 @@ def _shards(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Record
         yield shard()
 
 
+def _read(shard: dict[str, pa.Scalar], order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """(tokens, their n-grams, the distinct ones) of a shard."""
+    tokens = np.frombuffer(pa.decompress(shard["tokens"].as_py(), 4 * shard["n_tokens"].as_py(), "zstd"), np.uint32).astype(np.int64)
+    found = ngrams(np.frombuffer(shard["words"].as_py(), np.uint64), tokens, order)
+    grams = np.unique(np.concatenate(found))
+    return tokens, found, grams[grams != 0]
+
+
+def _learned(shard: dict[str, pa.Scalar], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a shard and how often its training texts use them."""
+    _, found, grams = _read(shard, order)
+    used = np.append(False, np.repeat(shard["learn"].values.to_numpy(zero_copy_only=False), shard["sizes"].values.to_numpy()))
+    return grams, sum(np.bincount(np.searchsorted(grams, keys), used & (keys != 0), len(grams)) for keys in found)
+
+
 class Automaton:
     """The states and arcs that a stretch of tokens can reach.
 
@@ -122,8 +135,9 @@ class Automaton:
             self.leave[at[keeps] + 1] = np.log10(strength / (uses[at[keeps]] + strength))
             self.arcs.update(zip((source * self.width + tokens[place])[seen].tolist(), at[seen].tolist(), strict=True))
             below = np.searchsorted(grams, keys)
-        self.weight, self.target = np.log10(np.maximum(chance, 1e-300)).tolist(), state.tolist()
-        self.leave, self.shorter = self.leave.tolist(), self.shorter.tolist()
+        # arrays are as quick to read as lists, number by number, and a quarter of their size
+        self.weight, self.leave = (array("d", x.tobytes()) for x in (np.log10(np.maximum(chance, 1e-300)), self.leave))
+        self.target, self.shorter = (array("q", x.tobytes()) for x in (state, self.shorter))
 
     def read(self, tokens: list[int]) -> list[float]:
         """The log10 probability of each text; the first token only ends what came before."""
@@ -155,25 +169,22 @@ def with_scores(docs: DataFrame, learn: Column, order: int = ORDER, strength: fl
     """
     spark, key_type = docs.sparkSession, docs.schema[key].dataType.simpleString()
     folder, columns = job_folder(spark, "text_shards"), (
-        f"shard string, ids array<{key_type}>, sizes binary, words binary, tokens binary, n_tokens long, n_learned long, "
-        "keys binary, counts binary")
+        f"shard string, ids array<{key_type}>, sizes array<long>, learn array<boolean>, words binary, tokens binary, n_tokens long, "
+        "n_learned long, n_keys long")
     docs.select(key, text, learn.alias("_learn")).mapInArrow(lambda batches: _shards(batches, order), columns).write.parquet(folder)
     shards = spark.read.schema(columns).parquet(folder)
 
     def distinct_words(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(1, np.int64), np.array([((keys % 2 == 1) & (sums > 0)).sum()])
 
-    sums = shard_sums(shards, distinct_words)
+    sums = shard_sums(shards.drop("ids"), lambda shard: _learned(shard, order), distinct_words)
     known = sums.select(F.explode("values").alias("n")).agg(F.sum("n")).first()[0] or 0
     learned = shards.agg(F.sum("n_learned")).first()[0] or 0
 
     def scored(shard: pa.Table, counted: pa.Table) -> pa.Table:
         row = {c: shard[c][0] for c in shard.column_names}
-        tokens = np.frombuffer(pa.decompress(row["tokens"].as_py(), 4 * row["n_tokens"].as_py(), "zstd"), np.uint32).astype(np.int64)
-        found = ngrams(np.frombuffer(row["words"].as_py(), np.uint64), tokens, order)
-        grams = np.unique(np.concatenate(found))
-        grams, uses = grams[grams != 0], joined_sums(counted)
-        single, sizes = uses[np.searchsorted(grams, found[0][1:])], np.frombuffer(row["sizes"].as_py(), np.int64)
+        (tokens, found, grams), uses, sizes = _read(row, order), joined_sums(counted), row["sizes"].values.to_numpy()
+        single = uses[np.searchsorted(grams, found[0][1:])]
         starts = np.cumsum(sizes) - sizes
         automaton = Automaton(found, tokens, grams, uses, learned, known, strength)
         return pa.table({
