@@ -12,7 +12,6 @@ automaton that its texts can reach.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,12 +57,11 @@ def _shards(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Record
 
     def shard() -> pa.RecordBatch:
         words, stream = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names)), np.concatenate(tokens)
-        grams = np.unique(np.concatenate(ngrams(words, stream, order)))
         return pa.RecordBatch.from_pydict({
             "shard": [f"{part}-{number}"], "ids": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.concat_arrays(keys)),
             "sizes": pa.array([sizes], pa.list_(pa.int64())), "learn": pa.array([learn], pa.list_(pa.bool_())), "words": [words.tobytes()],
             "tokens": [pa.compress(stream.astype(np.uint32).tobytes(), "zstd", asbytes=True)], "n_tokens": [len(stream)],
-            "n_learned": [int(np.dot(learn, sizes))], "n_keys": [int((grams != 0).sum())]})
+            "n_learned": [int(np.dot(learn, sizes))], "n_keys": [order * len(stream)]})
 
     held = 0
     for batch in batches:
@@ -85,74 +83,63 @@ def _shards(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Record
         yield shard()
 
 
-def _read(shard: dict[str, pa.Scalar], order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """(tokens, their n-grams, the distinct ones) of a shard."""
-    tokens = np.frombuffer(pa.decompress(shard["tokens"].as_py(), 4 * shard["n_tokens"].as_py(), "zstd"), np.uint32).astype(np.int64)
+def _read(shard: dict[str, pa.Scalar], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(tokens, distinct n-grams with 0 for none, which of them end at each place for every length) of a shard."""
+    tokens = np.frombuffer(pa.decompress(shard["tokens"].as_py(), 4 * shard["n_tokens"].as_py(), "zstd"), np.uint32)
     found = ngrams(np.frombuffer(shard["words"].as_py(), np.uint64), tokens, order)
-    grams = np.unique(np.concatenate(found))
-    return tokens, found, grams[grams != 0]
+    grams, at = np.unique(np.concatenate([np.zeros(1, np.uint64), *found]), return_inverse=True)
+    return tokens, grams, at[1:].reshape(order, -1)
 
 
 def _learned(shard: dict[str, pa.Scalar], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a shard and how often its training texts use them."""
-    _, found, grams = _read(shard, order)
+    _, grams, at = _read(shard, order)
     used = np.append(False, np.repeat(shard["learn"].values.to_numpy(zero_copy_only=False), shard["sizes"].values.to_numpy()))
-    return grams, sum(np.bincount(np.searchsorted(grams, keys), used & (keys != 0), len(grams)) for keys in found)
+    return grams[1:], np.bincount(at[:, used].reshape(-1), minlength=len(grams))[1:]
 
 
 class Automaton:
     """The states and arcs that a stretch of tokens can reach.
 
-    The probability of a word after a context is (uses of both + strength * its
-    probability after the shorter context) / (uses of the context + strength);
-    without context it is (uses + 1) / (all tokens + distinct words + 1). So the
-    words after any context, an unknown one included, add up to 1.
+    ``at[n - 1]`` tells which n-gram ends at each place, ``uses`` how often the
+    training texts have it. The probability of a word after a context is (uses of
+    both + strength * its probability after the shorter context) / (uses of the
+    context + strength); without context it is (uses + 1) / (all tokens + distinct
+    words + 1). So the words after any context, an unknown one included, add up to 1.
     """
 
-    ROOT = 0
-
-    def __init__(self, found: list[np.ndarray], tokens: np.ndarray, grams: np.ndarray, uses: np.ndarray, learned: int,
-                 known: int, strength: float):
-        self.width, self.arcs = int(tokens.max()) + 1, {}
-        chance, state = np.zeros(len(grams)), np.zeros(len(grams), np.int64)  # of n-grams as they end a text so far
-        self.leave, self.shorter = np.zeros(len(grams) + 1), np.zeros(len(grams) + 1, np.int64)
-        below = None
-        for n, keys in enumerate(found, 1):
-            gram, place = np.unique(keys, return_index=True)
-            gram, place = gram[gram != 0], place[gram != 0]
-            at = np.searchsorted(grams, gram)
+    def __init__(self, tokens: np.ndarray, at: np.ndarray, uses: np.ndarray, learned: int, known: int, strength: float):
+        chance, size = np.zeros(len(uses)), np.zeros(len(uses), np.uint8)
+        target, shorter = np.zeros(len(uses), np.int64), np.zeros(len(uses), np.int64)  # state 0 is the empty context
+        for n, here in enumerate(at, 1):
+            place = np.flatnonzero(here)
+            gram = here[place]
             if n == 1:
-                seen, source = np.ones(len(at), bool), np.zeros(len(at), np.int64)
-                chance[at] = (uses[at] + 1) / (learned + known + 1)
-                less = source
+                chance[gram], less = (uses[gram] + 1) / (learned + known + 1), 0
             else:
-                context, less = below[place - 1], below[place]
-                chance[at] = (uses[at] + strength * chance[less]) / (uses[context] + strength)
-                seen, source, less = uses[at] > 0, context + 1, state[less]
-            keeps = (uses[at] > 0) & (n < len(found)) & ((tokens[place] != END) | (n == 1))
-            state[at] = np.where(keeps, at + 1, less)
-            self.shorter[at[keeps] + 1] = less[keeps]
-            self.leave[at[keeps] + 1] = np.log10(strength / (uses[at[keeps]] + strength))
-            self.arcs.update(zip((source * self.width + tokens[place])[seen].tolist(), at[seen].tolist(), strict=True))
-            below = np.searchsorted(grams, keys)
-        # arrays are as quick to read as lists, number by number, and a quarter of their size
-        self.weight, self.leave = (array("d", x.tobytes()) for x in (np.log10(np.maximum(chance, 1e-300)), self.leave))
-        self.target, self.shorter = (array("q", x.tobytes()) for x in (state, self.shorter))
-
-    def read(self, tokens: list[int]) -> list[float]:
+                context, less = at[n - 2][place - 1], at[n - 2][place]
+                chance[gram] = (uses[gram] + strength * chance[less]) / (uses[context] + strength)
+                less = target[less]
+            state = (uses[gram] > 0) & (n < len(at)) & ((tokens[place] != END) | (n == 1))
+            target[gram], shorter[gram], size[gram] = np.where(state, gram, less), less, n
+        arc = (uses > 0) | (size == 1)
+        self.at, self.tokens, self.size = at, tokens, size.tobytes()
+        self.weight = np.where(arc, np.log10(np.maximum(chance, 1e-300)), 1.0).tolist()  # above 0 where there is no arc
+        self.leave, self.target, self.shorter = np.log10(strength / (uses + strength)).tolist(), target.tolist(), shorter.tolist()
+
+    def read(self) -> list[float]:
         """The log10 probability of each text; the first token only ends what came before."""
-        arcs, width, weight, target, leave, shorter = self.arcs, self.width, self.weight, self.target, self.leave, self.shorter
-        begin = target[arcs[tokens[0]]]
-        scores, score, state = [], 0.0, begin
-        for token in tokens[1:]:
-            while (arc := arcs.get(state * width + token)) is None:
+        size, weight, leave, target, shorter = self.size, self.weight, self.leave, self.target, self.shorter
+        state, score, scores = target[self.at[0][0]], 0.0, []
+        for token, *grams in zip(self.tokens[1:].tolist(), *self.at[:, 1:].tolist(), strict=True):
+            while (step := weight[gram := grams[size[state]]]) > 0:  # the state's words and this one were never seen together
                 score += leave[state]
                 state = shorter[state]
-            score += weight[arc]
-            state = target[arc]
+            score += step
+            state = target[gram]
             if token == END:
                 scores.append(score)
-                score, state = 0.0, begin
+                score = 0.0
         return scores
 
 
@@ -183,15 +170,13 @@ def with_scores(docs: DataFrame, learn: Column, order: int = ORDER, strength: fl
 
     def scored(shard: pa.Table, counted: pa.Table) -> pa.Table:
         row = {c: shard[c][0] for c in shard.column_names}
-        (tokens, found, grams), uses, sizes = _read(row, order), joined_sums(counted), row["sizes"].values.to_numpy()
-        single = uses[np.searchsorted(grams, found[0][1:])]
-        starts = np.cumsum(sizes) - sizes
-        automaton = Automaton(found, tokens, grams, uses, learned, known, strength)
+        (tokens, _, at), uses, sizes = _read(row, order), np.append(0, joined_sums(counted)), row["sizes"].values.to_numpy()
+        single, starts = uses[at[0][1:]], np.cumsum(sizes) - sizes
         return pa.table({
             key: row["ids"].values, "n_tokens": sizes, "n_known": np.add.reduceat(single > 0, starts, dtype=np.int64),
             "train_tokens": np.full(len(sizes), learned),
             "base_score": np.add.reduceat(np.log10((single + 1) / (learned + known + 1)), starts),
-            "score": automaton.read(tokens.tolist())})
+            "score": Automaton(tokens, at, uses, learned, known, strength).read()})
 
     return (shards.select("shard", "ids", "sizes", "words", "tokens", "n_tokens").groupBy("shard")
             .cogroup(sums.select("shard", "part", "sums").groupBy("shard"))

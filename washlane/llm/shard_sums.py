@@ -52,8 +52,8 @@ def _cut(batches: Iterator[pa.RecordBatch], listed: Listed, bits: int) -> Iterat
 def shard_sums(shards: DataFrame, listed: Listed, summary: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """(shard, part, sums, names, values) for ``shards``, which has the columns shard and n_keys besides others.
 
-    ``listed`` makes a shard's keys and counts from its columns, ``n_keys`` of
-    each. Keys are evenly spread unsigned 64-bit numbers, distinct and ascending.
+    ``listed`` makes a shard's keys and counts from its columns, at most ``n_keys``
+    of each. Keys are evenly spread unsigned 64-bit numbers, distinct and ascending.
     The ``sums`` of a shard, 64-bit numbers joined in the order of ``part``,
     follow its keys. ``summary`` turns distinct keys and their sums into names
     and values; each part has them once.
