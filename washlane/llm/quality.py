@@ -76,16 +76,21 @@ def _bucket(ngram: Column) -> Column:
     return F.pmod(ngram, F.lit(BUCKETS)).cast("int")
 
 
+def _bucket_counts(docs: DataFrame, name: str) -> DataFrame:
+    """(bucket, ``name``): how many n-grams of ``docs`` fall into each bucket."""
+    found = _with_ngrams(docs).select(F.explode(F.concat("_pieces", "_pairs")).alias("ngram"))
+    return found.groupBy(_bucket(F.col("ngram")).alias("bucket")).agg(F.count(F.lit(1)).alias(name))
+
+
 def bucket_weights(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row with an array of ``BUCKETS`` log ratios: how the trusted documents use a bucket against all documents.
 
     ``trusted`` has the column ``key``. All of its documents are counted.
     """
     chosen = trusted.select(F.col(key).alias("_key")).distinct()
-    marked = docs.select(key, "text").join(chosen, F.col(key) == F.col("_key"), "left")
-    found = _with_ngrams(marked).select(F.col("_key").isNotNull().cast("long").alias("good"),
-                                        F.explode(F.concat("_pieces", "_pairs")).alias("ngram"))
-    counts = found.withColumn("bucket", _bucket(F.col("ngram"))).groupBy("bucket").agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("raw"))
+    # a shuffled join at any size: the ids grow with the corpus, and texts without one need not travel far
+    good = docs.select(key, "text").join(chosen.hint("shuffle_hash"), F.col(key) == F.col("_key"))
+    counts = _bucket_counts(docs.select("text"), "raw").join(_bucket_counts(good, "good"), "bucket", "left")
     full = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
     full = full.select("bucket", *[(F.coalesce(c, F.lit(0)) + SMOOTHING).alias(c) for c in ("good", "raw")])
     gathered = full.agg(F.sum("good").alias("all_good"), F.sum("raw").alias("all_raw"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ SHARD_TOKENS = 1_000_000
 LEAST_USES = 16      # a pair must occur this often in its shard to become a rule
 LEAST_GAIN = 0.03    # stop when a round shortens the sequence by less
 LEAST_ROOM = 512     # a round for fewer new symbols is not worth counting the pairs again
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 HASH_BITS = 19
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 PUNCTUATION = ".,;:!?*&%$#|"
@@ -46,37 +47,38 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.whole: dict[str, bytes] = {}
-        self.letters: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}    # words learned or used lately
+        self.earlier: dict[str, bytes] = {}  # those before them, forgotten unless used again
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _learn(self, word: str) -> bytes:
-        core = word.rstrip(PUNCTUATION)
-        if core.isalpha() and (core.isascii() or max(core) <= "ÿ"):
-            low = core.lower()
-            ids = self.letters.get(low)
-            if ids is None:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _recall(self, word: str) -> bytes:
+        """The ids of a word that was not used lately."""
+        ids = self.earlier.get(word)
+        if ids is None:
+            core = word.rstrip(PUNCTUATION)
+            if not core.isalpha() or not (core.isascii() or max(core) <= "ÿ"):
+                ids = self._ids(word)
+            elif len(core) < len(word):
+                tail = word[len(core):]
+                ids = (self.words.get(core) or self._recall(core)) + (self.words.get(tail) or self._recall(tail))
+            elif (low := core.lower()) != word:
+                ids = self.words.get(low) or self._recall(low)
+            else:
                 shown = low if low.isascii() else low.encode().decode("latin-1").translate(BYTE_SIGNS)
-                ids = np.array([t.id for t in self.model.tokenize(shown)], np.uint32).tobytes()
-                self.letters[low] = ids
-            if len(core) < len(word):
-                ids += self.whole.get(tail := word[len(core):]) or self.whole.setdefault(tail, self._ids(tail))
-        else:
-            ids = self._ids(word)
-        self.whole[word] = ids
+                ids = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+        self.words[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # Python splits at these, the tokenizer keeps them
             return self._ids(text)
-        if len(self.whole) + len(self.letters) > CACHED_WORDS:
-            self.whole.clear()
-            self.letters.clear()
-        words, known, learn = text.split(), self.whole.get, self._learn
-        return b"".join([known(w) or learn(w) for w in words])
+        if len(self.words) > CACHED_WORDS // 2:
+            self.words, self.earlier = {}, self.words
+        known, recall = self.words.get, self._recall
+        return b"".join([known(w) or recall(w) for w in text.split()])
 
 
 @lru_cache(maxsize=1)
