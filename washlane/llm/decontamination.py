@@ -24,7 +24,7 @@ from washlane.llm.fm_index import FMIndex
 from washlane.session import stored
 
 SHARD_WORDS = 2_000_000
-BLOCK_BYTES = 64_000_000  # benchmark text that one broadcast holds
+BLOCK_BYTES = 5_000_000  # benchmark text prepared at once, which takes the driver about 75 times as much
 #: Lower-cases A-Z and turns every ASCII byte but digits and letters into a space; other bytes are parts of words.
 TO_WORDS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -98,8 +98,8 @@ def _search(shard: list[np.ndarray], phrases: Phrases) -> list[tuple[list[tuple[
     return found
 
 
-def _scan(batches: Iterator[pa.RecordBatch], text: str, phrases: Phrases) -> Iterator[pa.RecordBatch]:
-    """Each batch with the columns n_words, spans and items added, searched in shards of bounded size."""
+def _scan(batches: Iterator[pa.RecordBatch], text: str, phrases: Phrases, cut: bool) -> Iterator[pa.RecordBatch]:
+    """Each batch with ``FOUND`` added or brought up to date, searched in shards of bounded size."""
     for batch in batches:
         texts = batch.column(text).cast(pa.binary())
         counts, shard, size, found = [], [], 0, []
@@ -112,15 +112,30 @@ def _scan(batches: Iterator[pa.RecordBatch], text: str, phrases: Phrases) -> Ite
                 found += _search(shard, phrases)
                 shard, size = [], 0
         found += _search(shard, phrases) if shard else []
-        spans = [[{"start": a, "end": b} for a, b in x] for x, _ in found]
+        spans, items = [x for x, _ in found], [y for _, y in found]
+        if "_spans" in batch.schema.names:  # what earlier blocks of the benchmark found
+            spans = [merged_spans(x, [(s["start"], s["end"]) for s in e]) for x, e in zip(spans, batch.column("_spans").to_pylist(), strict=True)]
+            items = [sorted({*y, *e}) for y, e in zip(items, batch.column("_items").to_pylist(), strict=True)]
+            batch = batch.drop_columns([c for c in batch.schema.names if c in ("_n_words", "_spans", "_items", "_cut")])
+        left = [cut_words(value.as_py(), x) if cut and x else None for value, x in zip(texts, spans, strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(counts, pa.int64()), pa.array(spans, SPANS), pa.array([y for _, y in found], ITEMS)],
-            [*batch.schema.names, "_n_words", "_spans", "_items"])
+            [*batch.columns, pa.array(counts, pa.int64()), pa.array([[{"start": a, "end": b} for a, b in x] for x in spans], SPANS),
+             pa.array(items, ITEMS), pa.array(left, pa.string())], [*batch.schema.names, "_n_words", "_spans", "_items", "_cut"])
+
+
+def merged_spans(*found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping and touching spans joined, in order."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(span for spans in found for span in spans):
+        if merged and start <= merged[-1][1]:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return merged
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 ITEMS = pa.list_(pa.string())
-FOUND = "_n_words long, _spans array<struct<start: long, end: long>>, _items array<string>"
+FOUND = "_n_words long, _spans array<struct<start: long, end: long>>, _items array<string>, _cut string"
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -137,54 +152,32 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[s
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
-                   item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` plus ``_n_words``, ``_spans`` (merged hit words, [start, end)) and ``_items`` (ids as text).
+                   item: str = "item_id", item_text: str = "text", cut: bool = False) -> DataFrame:
+    """``docs`` plus ``_n_words``, ``_spans`` (merged hit words, [start, end)), ``_items`` (ids as text) and ``_cut``.
 
     Any document and any benchmark item may be empty or NULL: such texts have no
     words and no hits. An item without an id is searched for too, but is not
     among ``_items``. A benchmark above ``BLOCK_BYTES`` is searched for in
-    several passes over the documents, each stored before the next.
+    several passes over the documents, each stored before the next. ``_cut`` is
+    the text without its hit words if ``cut`` asks for it and it has any, else NULL.
     """
-    context, passes = docs.sparkSession.sparkContext, None
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    passes = docs
     for block in _blocks(benchmark, item, item_text):
-        phrases: Broadcast[Phrases] = context.broadcast(Phrases(block, window))
-        if passes is not None:
-            passes = stored(passes, "benchmark_passes").withColumnsRenamed({"_spans": "_spans0", "_items": "_items0"})
-            before = ", _spans0 array<struct<start: long, end: long>>, _items0 array<string>"
-            passes = passes.drop("_n_words")
-        else:
-            passes, before = docs, ""
-
-        def search(batches, phrases=phrases):
-            return _scan(batches, text, phrases.value)
-
-        passes = passes.mapInArrow(search, f"{names}{before}, {FOUND}")
-        if before:
-            passes = passes.withColumns({
-                "_spans": merged_spans(F.concat("_spans0", "_spans")),
-                "_items": F.array_union("_items0", "_items")}).drop("_spans0", "_items0")
+        phrases: Broadcast[Phrases] = docs.sparkSession.sparkContext.broadcast(Phrases(block, window))
+        if passes is not docs:
+            passes = stored(passes, "benchmark_passes")
+        passes = passes.mapInArrow(lambda batches, phrases=phrases: _scan(batches, text, phrases.value, cut), f"{names}, {FOUND}")
     return passes
 
 
-def merged_spans(spans: F.Column) -> F.Column:
-    """Overlapping and touching spans joined, in order."""
-    def add(done, span):
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return (F.when(F.size(done) == 0, F.array(span)).when(last["end"] < span["start"], F.concat(done, F.array(span)))
-                .otherwise(F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))))
-    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start: long, end: long>>"), add)
-
-
-def cut_words(text: str, spans: list) -> str:
-    """``text`` without the words of ``spans`` and what stands between them; a line break marks each cut."""
-    raw = text.encode()
+def cut_words(raw: bytes, spans: list[tuple[int, int]]) -> str:
+    """The text without the words of ``spans`` and what stands between them; a line break marks each cut."""
     places = [m.span() for m in WORD.finditer(raw)]
     kept, at = [], 0
-    for span in spans:
-        kept.append(raw[at:places[span["start"]][0]])
-        at = places[span["end"] - 1][1]
+    for start, end in spans:
+        kept.append(raw[at:places[start][0]])
+        at = places[end - 1][1]
     return b"\n".join([*kept, raw[at:]]).decode()
 
 
@@ -194,14 +187,9 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: in
     ``n_chars`` is counted anew where a text was cut. A document that consists
     of benchmark passages alone is left out.
     """
-    @F.udf("string", useArrow=True)
-    def cut(text, spans):
-        return None if text is None else cut_words(text, spans)
-
-    hits = benchmark_hits(docs, benchmark, window)
-    hit = F.size("_spans") > 0
+    hits = benchmark_hits(docs, benchmark, window, cut=True)
     hit_words = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    hits = hits.where(~hit | (hit_words < F.col("_n_words"))).withColumn("_cut", cut(F.when(hit, F.col("text")), "_spans"))
+    hits = hits.where((F.size("_spans") == 0) | (hit_words < F.col("_n_words")))
     hits = hits.withColumn("text", F.coalesce("_cut", "text"))
     if "n_chars" in docs.columns:
         counted = F.length("_cut").cast(docs.schema["n_chars"].dataType)
