@@ -11,7 +11,7 @@ from tests.tables import d, frame, ts
 from washlane.functions.calendar import ts_lit
 from washlane.operators import integrity, maintenance
 from washlane.sources.schema import SCHEMAS, TABLES
-from washlane.sources.snapshots import read_snapshot
+from washlane.sources.parts import read_parts
 from washlane.sources.tables import (append_rows, assign_keys, read_tables, read_written_table, write_table)
 
 AS_OF = d("2025-06-11")
@@ -159,7 +159,7 @@ def test_upsert_snapshots_survive_replay(spark, scratch_dir):
     maintenance.upsert_table(spark, root, feed.where("payment_id < 10"), "payment_id", SCHEMAS["payment"])
     maintenance.upsert_table(spark, root, feed, "payment_id", SCHEMAS["payment"])
     maintenance.upsert_table(spark, root, feed, "payment_id", SCHEMAS["payment"])
-    table = read_snapshot(spark, root, SCHEMAS["payment"])
+    table = read_parts(spark, root, SCHEMAS["payment"])
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, feed.distinct().collect()))
 
 

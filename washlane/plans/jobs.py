@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from washlane.functions.calendar import ts_lit
-from washlane.operators import integrity, maintenance
-from washlane.plans.params import AS_OF, CASCADE_DELETE_BEFORE, RETIRED
+from washlane.operators import identity, integrity, keys, maintenance
+from washlane.plans.params import AS_OF, CASCADE_DELETE_BEFORE, LATE_VISITS_FROM, RETIRED
 from washlane.session import job_folder, stored
+from washlane.sources.parts import read_parts
 from washlane.sources.schema import SCHEMAS, TABLES
-from washlane.sources.snapshots import read_snapshot
 from washlane.sources.tables import assign_keys, read_tables, table_path, write_table
 
 
@@ -105,4 +105,20 @@ def payment_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the payment feed into a payment table keyed by id."""
     root = job_folder(spark, "payment_upsert")
     maintenance.upsert_table(spark, root, read_tables(spark, tables_dir)["payment"], "payment_id", SCHEMAS["payment"])
-    return read_snapshot(spark, root, SCHEMAS["payment"])
+    return read_parts(spark, root, SCHEMAS["payment"])
+
+
+def visit_history_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the late deliveries to the stored visit history and write only the months they touch."""
+    return maintenance.restate_visits(spark, job_folder(spark, "visit_history"), read_tables(spark, tables_dir)["visit"],
+                                      spark.read.parquet(table_path(tables_dir, "visit_delivery")), LATE_VISITS_FROM)
+
+
+def compact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give all tables dense 32-bit keys; returns the new keys of the subscriptions."""
+    return keys.compact_keys(spark, read_tables(spark, tables_dir), job_folder(spark, "compact_keys"))
+
+
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the records of one person into one and move what belongs to them; returns the kept customers."""
+    return identity.merge_duplicate_customers(spark, read_tables(spark, tables_dir), job_folder(spark, "merged_customers"))

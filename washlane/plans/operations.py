@@ -1,10 +1,10 @@
-"""Named jobs on deliveries, capacity, plans and recurring revenue, of signature ``(spark, tables_dir)``."""
+"""Named jobs on deliveries, capacity, plans, accounts and customer extracts, of signature ``(spark, tables_dir)``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from washlane.operators import operations
+from washlane.operators import accounts, operations, privacy
 from washlane.plans.params import AS_OF
 from washlane.sources.tables import read_tables, table_path
 
@@ -26,3 +26,24 @@ def plan_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recurring_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return operations.recurring_revenue_movements(t["subscription"], t["service_plan"])
+
+
+def recognised_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return accounts.recognised_revenue(t["payment"], t["subscription"])
+
+
+def double_billed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return accounts.double_billed_days(t["subscription"], t["vehicle"], t["service_plan"])
+
+
+def subscription_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.subscription_lifetimes(read_tables(spark, tables_dir)["subscription"], AS_OF)
+
+
+def anonymised_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers without identities; ``washlane.pseudonym.secret`` in the session's settings makes extracts linkable."""
+    t = read_tables(spark, tables_dir)
+    return privacy.anonymised_customers(t["wash_customer"], t["city"], t["subscription"], AS_OF,
+                                        secret=spark.conf.get("washlane.pseudonym.secret", None))

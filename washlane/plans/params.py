@@ -19,3 +19,6 @@ REKEY_OFFSET = 1_000_000_000_000_000
 
 # Master data taken out of service: table -> key of the retired row.
 RETIRED = {"province": 8, "vehicle_brand": 5, "store": 7, "service_plan": 4, "payment_method": 3}
+
+# Visits that head office first received from this day on are late deliveries to the stored history.
+LATE_VISITS_FROM = dt.date(2025, 7, 1)
