@@ -14,12 +14,13 @@ from washlane.llm.jobs import read_table
 from washlane.session import job_folder, stored
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ROWS_AT_ONCE = 2_000  # texts that Spark hands to a Python task together; its default suits short rows
 
 
 def with_short_batches(spark: SparkSession) -> None:
     """Make the session pass fewer rows at once, so that long texts do not fill an executor's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+    spark.conf.set(BATCH_SETTING, str(ROWS_AT_ONCE))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,11 @@ STAGES = [("toxicity", drop_toxic), ("near_duplicates", drop_near_duplicates), (
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table of documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    """All stages over the table of documents; the session's settings are as before afterwards."""
+    docs, before = read_table(spark, sf_dir, "documents"), spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
