@@ -73,6 +73,33 @@ def double_billed_days(subscription: DataFrame, vehicle: DataFrame, plan: DataFr
         "subscription_id", "plate_key", "days", "double_days", overcharge.alias("overcharge"))
 
 
+def store_settlement(payment: DataFrame, subscription: DataFrame, visit: DataFrame) -> DataFrame:
+    """(month, store_id, washes, collected, earned, balance): subscription money shared among the stores that washed.
+
+    A payment is collected by the store of the first subscription it pays for. Each
+    store earns the share of its washes, rounded toward zero; the collecting store
+    also earns what is left, which is everything where nobody washed. So the
+    balances of a month add up to 0. Washes without a store count as one store.
+    """
+    paid = distinct_by_key(payment, "payment_id", "amount", "payment_date").where("amount IS NOT NULL AND payment_date IS NOT NULL")
+    named = subscription.where("payment_id IS NOT NULL").select("payment_id", "subscription_id", "store_id")
+    homes = named.groupBy("payment_id").agg(F.min(F.struct("subscription_id", "store_id"))["store_id"].alias("store_id"))
+    washed = (distinct_by_key(visit, "visit_id", "subscription_id", "store_id").where("subscription_id IS NOT NULL")
+              .groupBy("subscription_id", "store_id").agg(F.count(F.lit(1)).alias("washes"))
+              .join(named.drop("store_id"), "subscription_id").groupBy("payment_id", "store_id").agg(F.sum("washes").alias("washes")))
+    parts = washed.withColumn("collects", F.lit(False)).unionByName(
+        homes.withColumns({"washes": F.lit(0).cast("long"), "collects": F.lit(True)}))
+    of_payment = Window.partitionBy("payment_id")  # a row per store
+    nothing = F.lit(0).cast(MONEY)
+    parts = parts.join(paid, "payment_id").withColumn("all_washes", F.sum("washes").over(of_payment))
+    parts = parts.withColumn("earned", F.coalesce(share(F.col("amount"), F.col("washes"), F.col("all_washes")), nothing))
+    parts = parts.withColumn("left_over", F.col("amount") - F.sum("earned").over(of_payment))
+    settled = parts.groupBy(month_of("payment_date").alias("month"), "store_id").agg(
+        F.sum("washes").alias("washes"), F.sum(F.when(F.col("collects"), F.col("amount")).otherwise(nothing)).cast(MONEY).alias("collected"),
+        F.sum(F.col("earned") + F.when(F.col("collects"), F.col("left_over")).otherwise(nothing)).cast(MONEY).alias("earned"))
+    return settled.withColumn("balance", (F.col("earned") - F.col("collected")).cast("decimal(30,0)"))
+
+
 def subscription_lifetimes(subscription: DataFrame, as_of, grace_days: int = 7) -> DataFrame:
     """(plan_id, period, at_risk, ended, survival): how many vehicles stay subscribed for how many periods.
 

@@ -88,10 +88,46 @@ def behavior_drift(subscription: DataFrame, vehicle: DataFrame, visit: DataFrame
     in_cur = (F.col("visit_date") >= ts_lit(current)) & (F.col("visit_date") < ts_lit(following))
     counts = recent.groupBy("vehicle_id").agg(
         F.sum(F.when(in_prev, 1).otherwise(0)).alias("p"), F.sum(F.when(in_cur, 1).otherwise(0)).alias("c"))
+    return candidates.join(counts, "vehicle_id").select("customer_id", "vehicle_id", _drift_label(high_risk_drop).alias("customer_status"))
+
+
+def _drift_label(high_risk_drop: float) -> F.Column:
+    """Churn risk of a vehicle with ``p`` visits in one month and ``c`` in the next."""
     drift = round_ratio(F.col("c") - F.col("p"), F.col("p"))
-    status = (F.when(F.col("p") == 0, "Safe").when(drift >= 0, "Safe")
-              .when(drift <= F.lit(Decimal(str(-high_risk_drop))), "High Churn Risk").otherwise("Low Churn Risk"))
-    return candidates.join(counts, "vehicle_id").select("customer_id", "vehicle_id", status.alias("customer_status"))
+    return (F.when(F.col("p") == 0, "Safe").when(drift >= 0, "Safe")
+            .when(drift <= F.lit(Decimal(str(-high_risk_drop))), "High Churn Risk").otherwise("Low Churn Risk"))
+
+
+def drift_label_backtest(subscription: DataFrame, visit: DataFrame, first_month, last_month,
+                         high_risk_drop: float = 0.5) -> DataFrame:
+    """(month, customer_status, vehicles, lost, lost_share): what became of the vehicles behind each churn label.
+
+    Each month labels the vehicles subscribed on its last day that were washed in
+    it or the month before. They are lost if they are not subscribed on the last
+    day of the next month. Periods count whatever their active flag says.
+    """
+    first, last = month_start(first_month), month_start(last_month)
+    one_month = F.expr("INTERVAL 1 MONTH")
+    in_range = F.col("month").between(date_lit(first), date_lit(add_months(last, 1)))
+    subscribed = (subscription.where(F.col("vehicle_id").isNotNull() & (F.col("end_date") > F.col("start_date")))
+                  .select("vehicle_id", "start_date", "end_date",
+                          F.explode(F.sequence(month_of("start_date"), month_of("end_date"), one_month)).alias("month"))
+                  .where(in_range & F.last_day("month").between(F.col("start_date"), F.date_sub("end_date", 1)))
+                  .select("vehicle_id", "month").distinct())
+    washed = (visit.where(F.col("vehicle_id").isNotNull() & (F.col("visit_date") >= ts_lit(add_months(first, -1)))
+                          & (F.col("visit_date") < ts_lit(add_months(last, 1))))
+              .select("visit_id", "vehicle_id", month_of("visit_date").alias("month")).distinct()
+              .groupBy("vehicle_id", "month").agg(F.count(F.lit(1)).alias("n")))
+    pairs = washed.select("vehicle_id", F.explode(F.array(
+        F.struct("month", F.lit(0).cast("long").alias("p"), F.col("n").alias("c")),
+        F.struct(F.add_months("month", 1).alias("month"), F.col("n").alias("p"), F.lit(0).cast("long").alias("c")))).alias("r"))
+    counts = (pairs.select("vehicle_id", "r.*").where(F.col("month").between(date_lit(first), date_lit(last)))
+              .groupBy("vehicle_id", "month").agg(F.sum("p").alias("p"), F.sum("c").alias("c")))
+    later = subscribed.select("vehicle_id", F.add_months("month", -1).alias("month"), F.lit(True).alias("stays"))
+    labelled = counts.join(subscribed, ["vehicle_id", "month"]).join(later, ["vehicle_id", "month"], "left")
+    per_label = labelled.groupBy("month", _drift_label(high_risk_drop).alias("customer_status")).agg(
+        F.count(F.lit(1)).alias("vehicles"), F.count(F.when(F.col("stays").isNull(), 1)).alias("lost"))
+    return per_label.withColumn("lost_share", F.col("lost") / F.col("vehicles"))
 
 
 def _plan_steps(customer: DataFrame, subscription: DataFrame, plan: DataFrame, as_of, lookback_months: int,

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washlane.functions.calendar import ts_lit
-from washlane.operators import identity, integrity, keys, maintenance
+from washlane.functions.calendar import add_months, month_start, ts_lit
+from washlane.operators import identity, integrity, keys, maintenance, reference_audit
 from washlane.plans.params import AS_OF, CASCADE_DELETE_BEFORE, LATE_VISITS_FROM, RETIRED
 from washlane.session import job_folder, stored
 from washlane.sources.parts import read_parts
-from washlane.sources.schema import SCHEMAS, TABLES
-from washlane.sources.tables import assign_keys, read_tables, table_path, write_table
+from washlane.sources.schema import LAYOUT, SCHEMAS, TABLES
+from washlane.sources.tables import assign_keys, read_tables, read_written_table, table_path, write_table
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,6 +44,31 @@ def integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.integrity_summary(read_tables(spark, tables_dir), AS_OF)
 
 
+def incremental_reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken references per foreign key after each month's batch; returns the counts that the audit keeps.
+
+    The dated tables are first laid out by month, so that each batch reads its own
+    month's files only. Rows without a date come with the first batch.
+    """
+    t = read_tables(spark, tables_dir)
+    folder = job_folder(spark, "reference_audit")
+    days = []
+    for name in reference_audit.ARRIVING:
+        write_table(t[name], name, table_path(folder, name))
+        dated = F.col(LAYOUT[name]["month_of"]).cast("date")
+        days += [day for day in t[name].agg(F.min(dated), F.max(dated)).first() if day]
+    month = first = month_start(min(days)) if days else None
+    while days and month <= max(days):
+        batch = {}
+        for name in reference_audit.ARRIVING:
+            batch[name] = read_written_table(spark, name, table_path(folder, name), since=month, until=month)
+            if month == first:
+                batch[name] = batch[name].unionByName(t[name].where(F.col(LAYOUT[name]["month_of"]).isNull()))
+        reference_audit.audit_batch(spark, f"{folder}/audit", month, batch, t)
+        month = add_months(month, 1)
+    return reference_audit.audit_counts(spark, f"{folder}/audit")
+
+
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the raw tables with their declared schemas and write them in their layouts."""
     return maintenance.load_tables(spark, read_tables(spark, tables_dir), job_folder(spark, "load_tables"))

@@ -22,3 +22,6 @@ RETIRED = {"province": 8, "vehicle_brand": 5, "store": 7, "service_plan": 4, "pa
 
 # Visits that head office first received from this day on are late deliveries to the stored history.
 LATE_VISITS_FROM = dt.date(2025, 7, 1)
+
+# First and last month whose churn labels are compared with what happened next.
+BACKTEST_MONTHS = (dt.date(2024, 2, 1), dt.date(2025, 4, 1))

@@ -110,6 +110,7 @@ LAYOUT: dict[str, dict] = {
     "payment": {"month_of": "payment_date", "sort": ("customer_id", "payment_date")},
     "subscription": {"month_of": "start_date", "sort": ("customer_id", "vehicle_id")},
     "visit": {"month_of": "visit_date", "sort": ("vehicle_id", "subscription_id")},
+    "visit_mart": {"month_of": "visit_date", "sort": ("store_id", "vehicle_id")},
 }
 
 # Name of the partition column added by the layout.
