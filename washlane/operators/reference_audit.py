@@ -45,12 +45,12 @@ def audit_batch(spark: SparkSession, root: str, month, batch: Mapping[str, DataF
 
     refs = [batch[child].select(F.explode(F.array(*[F.struct(F.lit(_constraint(fk)).alias("name"), F.lit(fk[2]).alias("parent"), F.col(fk[1]).alias("ref_key"))
                                                     for fk in CHECKED if fk[0] == child])).alias("r")).select("r.*") for child in ARRIVING]
-    per_value = stored(_union(refs).where("ref_key IS NOT NULL").groupBy("name", "parent", "ref_key").agg(F.count(F.lit(1)).alias("n")), "batch_references")
+    per_value = _union(refs).where("ref_key IS NOT NULL").groupBy("name", "parent", "ref_key").agg(F.count(F.lit(1)).alias("n"))
 
     before = earlier.where("kind = 'key'").select(F.col("name").alias("parent"), "ref_key")
     parents = [t for t in ARRIVING if any(fk[2] == t for fk in CHECKED)]
     arrived = _union([batch[t].select(F.lit(t).alias("parent"), F.col(primary_key(t)).alias("ref_key")) for t in parents]).distinct()
-    new = stored(arrived.join(before, ["parent", "ref_key"], "left_anti"), "batch_keys")
+    new = arrived.join(before, ["parent", "ref_key"], "left_anti")
     fixed = _union([complete[t].select(F.lit(t).alias("parent"), F.col(primary_key(t)).alias("ref_key"))
                     for t in sorted({fk[2] for fk in CHECKED} - set(parents))])
 
@@ -65,7 +65,8 @@ def audit_batch(spark: SparkSession, root: str, month, batch: Mapping[str, DataF
         ("key", new.select(F.col("parent").alias("name"), "ref_key", F.lit(1).cast("long").alias("n"))),
         ("checked", checked.withColumn("ref_key", nothing)),
         ("broken", broken), ("mended", mended)]])
-    replace_parts(spark, root, state, F.lit(month.isoformat()), sort=("kind", "name", "ref_key"))
+    # stored first: laying rows out by ranges reads them twice
+    replace_parts(spark, root, stored(state, "batch_audit"), F.lit(month.isoformat()), sort=("kind", "name", "ref_key"))
 
 
 def audit_counts(spark: SparkSession, root: str) -> DataFrame:
