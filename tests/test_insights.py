@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import d, frame, ts
 from washlane.operators import identity, models, sentiment, sketches
-from washlane.sources.tables import read_tables
+from washlane.sources.tables import read_tables, table_path
 
 AS_OF = d("2025-06-11")
 
@@ -136,33 +136,53 @@ def test_identity_chain_needs_several_rounds(spark, scratch_dir):
     assert out == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 1)]
 
 
-def test_sentiment_scores_made_up_feedback(spark):
-    # made-up feedback texts in the four languages, with emoji and a negation
-    texts = {1: "Great service 👍", 2: "not satisfied with the interior", 3: "Sangat bersih, terima kasih",
-             4: "Schnell und gründlich", 5: "n/a", 6: "", 7: None, 8: "très bien", 9: "Waited too long"}
+def terms(spark, folder):
+    return spark.read.parquet(table_path(folder, "sentiment_term"))
+
+
+def test_sentiment_scores_made_up_feedback(spark, small_dir):
+    # made-up feedback texts in several languages, with emoji, phrases and negations
+    texts = {1: "Great service👍", 2: "not  satisfied with the interior", 3: "Sangat bersih, terima kasih",
+             4: "Schnell und gründlich", 5: "n/a", 6: "", 7: None, 8: "très bien", 9: "Waited too long",
+             10: "Could be cleaner", 11: "not friendly", 12: "unfriendly, goodness"}
     v = frame(spark, "visit", [dict(visit_id=i, store_id=1, feedback=t, rating=4) for i, t in texts.items()])
-    got = {r["visit_id"]: r["sentiment"] for r in sentiment.visit_sentiment(v).collect()}
-    assert got == {1: "positive", 2: "negative", 3: "positive", 4: "positive", 5: "neutral", 6: "neutral",
-                   7: "neutral", 8: "positive", 9: "negative"}
-    per_store = sentiment.store_sentiment(v).collect()[0]
-    assert (per_store["visits"], per_store["positive"], per_store["negative"]) == (8, 4, 2)
-
-
-def _brute_force_score(text):
-    toks = re.findall(r"[\w']+|[\u2600-\u27BF\U0001F300-\U0001FAFF]", (text or "").lower())
-    total = 0
-    for i, tok in enumerate(toks):
-        value = sentiment.LEXICON.get(tok, 0)
-        total += -value if i > 0 and toks[i - 1] in sentiment.NEGATORS else value
+    got = {r["visit_id"]: r["sentiment_score"] for r in sentiment.visit_sentiment(v, terms(spark, small_dir)).collect()}
+    assert got == {1: 2, 2: -2, 3: 2, 4: 2, 5: 0, 6: 0, 7: 0, 8: 1, 9: -2, 10: -1, 11: -1, 12: 0}
+    per_store = sentiment.store_sentiment(v, terms(spark, small_dir)).collect()[0]
+    assert (per_store["visits"], per_store["positive"], per_store["negative"]) == (11, 4, 4)
+    assert {r["sentiment"] for r in sentiment.visit_sentiment(v, terms(spark, small_dir).limit(0)).collect()} == {"neutral"}
+
+
+def _brute_force_score(text, weights):
+    """Walks through the text and takes the longest term at each place."""
+    text, at, total = " ".join((text or "").lower().split()), 0, 0
+
+    def word(i):
+        return 0 <= i < len(text) and re.match(r"\w", text[i]) is not None
+
+    def longest(i):
+        fits = [t for t in weights if text.startswith(t, i) and not (word(i) and word(i + len(t)))]
+        return max(fits, key=len, default=None)
+
+    while at < len(text):
+        found, sign, skip = None, 1, 0
+        if not (word(at) and word(at - 1)):
+            found = longest(at)
+            negator = next((n for n in sentiment.NEGATORS if text.startswith(n + " ", at)), None)
+            if found is None and negator and word(at + len(negator) + 1):
+                skip = len(negator) + 1
+                found, sign = longest(at + skip), -1
+        total += sign * weights[found] if found else 0
+        at += skip + len(found) if found else 1
     return total
 
 
-def test_sentiment_score_matches_brute_force_on_every_visit(spark, mid_dir):
-    v = read_tables(spark, mid_dir)["visit"].select("visit_id", "feedback").distinct()
-    rows = v.select("visit_id", "feedback", sentiment.sentiment_score(F.col("feedback")).alias("score")).collect()
+def test_sentiment_score_matches_brute_force_on_every_text(spark, mid_dir):
+    weights = sentiment.lexicon(terms(spark, mid_dir))
+    texts = read_tables(spark, mid_dir)["visit"].select("feedback").distinct()
+    rows = texts.select("feedback", sentiment.sentiment_score(F.col("feedback"), weights).alias("score")).collect()
     assert rows
-    wrong = [(r["visit_id"], r["feedback"], r["score"]) for r in rows if r["score"] != _brute_force_score(r["feedback"])]
-    assert wrong == []
+    assert [tuple(r) for r in rows if r["score"] != _brute_force_score(r["feedback"], weights)] == []
 
 
 def test_churn_model_beats_base_rate_on_later_periods(spark, mid_dir):

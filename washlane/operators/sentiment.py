@@ -1,90 +1,65 @@
-"""Lexicon sentiment of visit feedback in several languages, scored per visit and per store.
+"""Sentiment of visit feedback in several languages, scored per visit and per store.
 
-Each feedback text is lower-cased and split into word and emoji tokens; every
-token found in the lexicon adds its polarity, flipped when the token before it
-is a negator ("not good"). The lexicon is a literal map inside the
-expression, so scoring is a per-row projection with no join and no shuffle.
+The terms are kept in a table: words, phrases and emoji with a weight. At each place
+in a text the longest term counts, so "not good" is not also read as "good". A term
+right after a negator that is not part of it counts the other way round.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Polarity of feedback words (English, Indonesian, German, French) and emoji.
-LEXICON: dict[str, int] = {
-    # English
-    "good": 1, "great": 1, "excellent": 2, "perfect": 2, "nice": 1, "clean": 1, "friendly": 1, "fast": 1,
-    "thanks": 1, "thank": 1, "happy": 1, "love": 2, "amazing": 2, "best": 2, "quick": 1, "shiny": 1,
-    "satisfied": 1, "recommend": 1,
-    "bad": -1, "poor": -1, "dirty": -1, "slow": -1, "rude": -2, "terrible": -2, "awful": -2, "worst": -2,
-    "missed": -1, "streaks": -1, "scratch": -1, "scratched": -1, "waited": -1,
-    "disappointed": -2, "broken": -1, "unhappy": -2,
-    # Indonesian
-    "bagus": 1, "bersih": 1, "terima": 1, "mantap": 2, "cepat": 1, "ramah": 1, "puas": 1,
-    "kotor": -1, "lambat": -1, "buruk": -1, "kecewa": -2,
-    # German
-    "gut": 1, "schnell": 1, "gründlich": 1, "sauber": 1, "super": 2, "freundlich": 1, "danke": 1,
-    "schlecht": -1, "schmutzig": -1, "langsam": -1, "enttäuscht": -2,
-    # French
-    "bien": 1, "propre": 1, "rapide": 1, "merci": 1, "parfait": 2,
-    "mauvais": -1, "sale": -1, "lent": -1, "déçu": -2,
-    # emoji
-    "👍": 1, "😀": 1, "😊": 1, "❤": 2, "⭐": 1, "👎": -1, "😡": -2, "😞": -1,
-}
-
-# Tokens that flip the polarity of the token after them.
+# Words that turn the term after them around.
 NEGATORS = ("not", "no", "never", "tidak", "bukan", "nicht", "kein", "pas", "jamais")
 
-# Word tokens (Unicode letters and digits) or single symbols from the emoji blocks.
-TOKEN_PATTERN = r"(?U)[\w']+|[\x{2600}-\x{27BF}\x{1F300}-\x{1FAFF}]"
-
-
-def tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
+def lexicon(terms: DataFrame) -> dict[str, int]:
+    """Weight of each lower-case term; the table is kept by hand, so it does not grow with the visits."""
+    return {r["term"]: r["weight"] for r in terms.groupBy(F.lower("term").alias("term")).agg(F.min("weight").alias("weight")).collect()}
 
-def sentiment_score(text: Column) -> Column:
-    """Sum of token polarities, each flipped after a negator; 0 for empty or NULL text.
-
-    One fold over the tokens carries the running sum and the previous token, so
-    the token array is built once per row and read once. Each polarity is one
-    ``isin`` test, which Spark evaluates as a hash-set lookup.
-    """
-    by_value: dict[int, list[str]] = {}
-    for word, value in LEXICON.items():
-        by_value.setdefault(value, []).append(word)
-    start = F.struct(F.lit(0).alias("total"), F.lit("").alias("prev"))
 
-    def step(acc, tok):
-        base = F.lit(0)
-        for value, words in sorted(by_value.items(), reverse=True):
-            base = F.when(tok.isin(*words), F.lit(value)).otherwise(base)
-        signed = F.when(acc["prev"].isin(*NEGATORS), -base).otherwise(base)
-        return F.struct((acc["total"] + signed).alias("total"), tok.alias("prev"))
+def sentiment_score(text: Column, weights: dict[str, int]) -> Column:
+    """Sum of the weights of the terms in ``text``; 0 for empty or NULL text."""
+    def any_of(names) -> str:
+        return "(?:" + "|".join(rf"\Q{name}\E" for name in sorted(names, key=len, reverse=True)) + ")"
 
-    return F.aggregate(tokens(F.coalesce(text, F.lit(""))), start, step, lambda acc: acc["total"])
+    if not weights:
+        return F.lit(0)
+    words = [t for t in weights if re.search(r"\w", t)]
+    patterns = [any_of(set(weights) - set(words))] if len(words) < len(weights) else []  # emoji may touch a word
+    if words:
+        patterns.append(rf"(?<!\w)(?:{any_of(words)}|{any_of(NEGATORS)} {any_of(words)})(?!\w)")
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s+", " ")
+    found = F.regexp_extract_all(plain, F.lit("(?U)" + "|".join(patterns)), F.lit(0))
+    weight = F.create_map(*[F.lit(v) for item in weights.items() for v in item])
+    return F.aggregate(found, F.lit(0), lambda total, term: total + F.coalesce(
+        weight[term], -weight[F.regexp_replace(term, r"^\S+ ", "")]))
 
 
 def sentiment_label(score: Column) -> Column:
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
 
 
-def visit_sentiment(visit: DataFrame) -> DataFrame:
+def visit_sentiment(visit: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct visits with ``sentiment_score`` and ``sentiment`` (positive / neutral / negative).
 
-    Texts are scored before repeated rows are dropped, so the de-duplicating
-    shuffle carries a score instead of the free text.
+    Many visits share a text, so each distinct text is scored once.
     """
-    score = sentiment_score(F.col("feedback"))
-    scored = visit.select("visit_id", "store_id", "rating", F.col("feedback").isNotNull().alias("has_feedback"),
-                          score.alias("sentiment_score")).distinct()
+    weights = lexicon(terms)
+    texts = visit.where("feedback IS NOT NULL").select("feedback").distinct().withColumn(
+        "sentiment_score", sentiment_score(F.col("feedback"), weights))
+    scored = visit.select("visit_id", "store_id", "rating", "feedback").join(texts, "feedback", "left").select(
+        "visit_id", "store_id", "rating", F.col("feedback").isNotNull().alias("has_feedback"),
+        F.coalesce("sentiment_score", F.lit(0)).alias("sentiment_score")).distinct()
     return scored.withColumn("sentiment", sentiment_label(F.col("sentiment_score")))
 
 
-def store_sentiment(visit: DataFrame) -> DataFrame:
+def store_sentiment(visit: DataFrame, terms: DataFrame) -> DataFrame:
     """Per store: visits with feedback, counts and shares by sentiment, mean score and rating."""
-    scored = visit_sentiment(visit).where(F.col("store_id").isNotNull() & F.col("has_feedback"))
+    scored = visit_sentiment(visit, terms).where(F.col("store_id").isNotNull() & F.col("has_feedback"))
     per = scored.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count(F.when(F.col("sentiment") == "positive", 1)).alias("positive"),
