@@ -31,12 +31,20 @@ def test_archives_read_back(spark, scratch_dir):
 
 def test_continuations_are_written_and_checked(spark, scratch_dir):
     warc.write_archives(pages(spark, HTML.items()), f"{scratch_dir}/warc")
-    records = [r for f in glob.glob(f"{scratch_dir}/warc/*.gz") for r in warc.parse_archive(open(f, "rb").read())]
+    files = [(f, gzip.open(f).read()) for f in glob.glob(f"{scratch_dir}/warc/*.gz")]
+    records = list(warc.parse_archives(files))
     parts = [r for r in records if r["origin"] == "<urn:page:5>"]
     assert [r["number"] for r in sorted(parts, key=lambda r: r["number"])] == list(range(1, len(parts) + 1)) and len(parts) > 2
-    whole = gzip.compress(b"WARC/1.1\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 9\r\n\r\nshort\r\n\r\n")
+    between = warc.BETWEEN.encode()  # payloads have this text too
+    pieces = [(f, piece) for f, content in files for piece in content.split(between)]
+    assert list(warc.parse_archives(pieces)) == records and len(pieces) > len(records)
+    whole = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 9\r\n\r\nshort\r\n\r\n"
     with pytest.raises(ValueError, match="cut short"):
-        list(warc.parse_archive(whole))
+        list(warc.parse_archives([("a", whole)]))
+    with pytest.raises(ValueError, match="cut short"):
+        list(warc.parse_archives([("a", whole), ("b", whole)]))
+    with pytest.raises(ValueError, match="longer than it says"):
+        list(warc.parse_archives([("a", whole.replace(b": 9", b": 1"))]))
 
 
 def test_odd_tables(spark, scratch_dir):

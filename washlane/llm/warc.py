@@ -5,19 +5,21 @@ line ends, which is what Spark's text writer puts after each row, so archives go
 to any store that Spark writes to. Payloads travel in HTTP chunks; a block
 longer than ``SEGMENT_CHARS`` is cut into continuation records, which the reader
 groups by the record they continue, orders by number and checks for length.
+Archives are read as a stream, so a task holds a few records at a time, however
+large its file is.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
+FIRST_LINE = "WARC/1.1" + CRLF
+BETWEEN = CRLF * 2 + FIRST_LINE  # the end of a record and the start of the next
 CHUNK_CHARS = 16_384
 SEGMENT_CHARS = 65_536
 RECORDS_PER_FILE = 20_000
@@ -98,29 +100,50 @@ def _page_of(record: str | None) -> int | None:
     return int(number) if number else None
 
 
-def parse_archive(content: bytes) -> Iterator[dict]:
-    """The records of one gzip-compressed archive, continuations as they stand."""
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as archive:
-        while line := archive.readline():
-            if line.strip() != b"WARC/1.1":
-                raise ValueError(f"expected a WARC record, found {line[:40]!r}")
-            fields = {}
-            while (line := archive.readline().decode().rstrip(CRLF)):
-                name, _, value = line.partition(": ")
-                fields[name] = value
-            size = int(fields["Content-Length"])
-            block = archive.read(size)
-            if len(block) != size or archive.read(4) != b"\r\n\r\n":
-                raise ValueError(f"record {fields['WARC-Record-ID']} is cut short")
-            number = int(fields.get("WARC-Segment-Number", 1))
-            whole = "WARC-Segment-Number" not in fields
-            yield {"page_id": _page_of(fields["WARC-Record-ID"]),
-                   "record_type": fields["WARC-Type"] if number == 1 else None,
-                   "refers_to": _page_of(fields.get("WARC-Refers-To")),
-                   "stated_bytes": int(fields["X-Payload-Length"]) if number == 1 else None,
-                   "stated_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-                   "origin": fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), "number": number,
-                   "total": size if whole else int(fields.get("WARC-Segment-Total-Length", 0)) or None, "block": block}
+def _first_record(archive: bytearray) -> tuple[dict, int] | None:
+    """The record that ``archive`` starts with and its size with the line ends that close it; None if it is not all there."""
+    if not archive.startswith(FIRST_LINE.encode()):
+        raise ValueError(f"expected a WARC record, found {bytes(archive[:40])!r}")
+    start = archive.find(b"\r\n\r\n") + 4
+    if start < 4:
+        return None
+    fields = dict(line.split(": ", 1) for line in archive[len(FIRST_LINE):start - 4].decode().split(CRLF))
+    size = int(fields["Content-Length"])
+    if len(archive) < start + size + 4:
+        return None
+    if archive[start + size:start + size + 4] != b"\r\n\r\n":
+        raise ValueError(f"record {fields['WARC-Record-ID']} is longer than it says")
+    number = int(fields.get("WARC-Segment-Number", 1))
+    whole = "WARC-Segment-Number" not in fields
+    return {"page_id": _page_of(fields["WARC-Record-ID"]),
+            "record_type": fields["WARC-Type"] if number == 1 else None,
+            "refers_to": _page_of(fields.get("WARC-Refers-To")),
+            "stated_bytes": int(fields["X-Payload-Length"]) if number == 1 else None,
+            "stated_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
+            "origin": fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), "number": number,
+            "total": size if whole else int(fields.get("WARC-Segment-Total-Length", 0)) or None,
+            "block": bytes(archive[start:start + size])}, start + size + 4
+
+
+def parse_archives(pieces: Iterable[tuple[str, bytes]]) -> Iterator[dict]:
+    """The records of archives that come as (file, piece) in order, continuations as they stand.
+
+    The pieces of a file are what stands between one ``BETWEEN`` and the next. A
+    payload may have that text too, so only a record's stated length ends it.
+    """
+    file, held = None, bytearray()
+    for name, piece in pieces:
+        if name == file:
+            held += BETWEEN.encode()
+        elif held:
+            raise ValueError(f"the last record of {file} is cut short")
+        file = name
+        held += piece
+        while held and (found := _first_record(held)):
+            yield found[0]
+            del held[:found[1]]
+    if held:
+        raise ValueError(f"the last record of {file} is cut short")
 
 
 def dechunked(block: bytes) -> bytes:
@@ -149,16 +172,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                             ("stated_bytes", pa.int64()), ("stated_digest", pa.string()), ("origin", pa.string()),
                             ("number", pa.int32()), ("total", pa.int64()), ("block", pa.binary())])
-        for batch in batches:
-            for content in batch.column(0):
-                rows, size = [], 0
-                for record in parse_archive(content.as_py()):
-                    rows.append(record)
-                    size += len(record["block"])
-                    if size > 4_000_000:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
+        pieces = ((file.as_py(), piece.as_py()) for batch in batches for file, piece in zip(*batch.columns, strict=True))
+        rows, size = [], 0
+        for record in parse_archives(pieces):
+            rows.append(record)
+            size += len(record["block"])
+            if size > 4_000_000:
                 yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     def payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,8 +193,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(bodies, pa.binary())],
                                              [*batch.schema.names[:6], "payload"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
-    records = (files.mapInArrow(segments, SEGMENT).groupBy("origin", "stated_digest").agg(
+    pieces = (spark.read.option("pathGlobFilter", "*.gz").option("lineSep", BETWEEN).text(folder)
+              .select("_metadata.file_path", F.col("value").cast("binary").alias("piece")))
+    records = (pieces.mapInArrow(segments, SEGMENT).groupBy("origin", "stated_digest").agg(
         F.min("page_id").alias("page_id"), F.max("record_type").alias("record_type"),
         F.max("refers_to").alias("refers_to"), F.max("stated_bytes").alias("stated_bytes"),
         F.max("total").alias("total"), F.count_if(F.col("number") == 1).alias("copies"),
