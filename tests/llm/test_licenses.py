@@ -59,3 +59,16 @@ def test_each_common_licence_gets_its_own_row(spark):
              "MIT": "This project is licensed under the MIT License.", "MPL-1.1": "Mozilla Public License, version 1.1"}
     found = names(spark, dict(enumerate(texts.values())))
     assert found == {k: {name} for k, name in enumerate(texts)}
+
+
+def test_short_notices(spark):
+    texts = {"// SPDX-License-Identifier: Apache-2.0\nint main": {"Apache-2.0"}, "MIT licensed": {"MIT"}, "GPLv3 or later": {"GPL-3.0"},
+             "# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT) AND BSD-3-Clause */": {"GPL-2.0", "MIT", "BSD-3-Clause"},
+             "SPDX-License-Identifier: MIT-0": {"MIT-0"}, '{"license": "ISC", "main": "a.js"}': {"ISC"}, "License: Apache License 2.0": {"Apache-2.0"},
+             "It is LGPL version 2.1 or any later version": {"LGPL-2.1"}, "licensed under CC-BY-SA 4.0.": {"CC-BY-SA-4.0"}, "BSD-licensed code": {"BSD"},
+             "SPDX-License-Identifier: mit\nSPDX-License-Identifier: MPL-2.0": {"MIT", "MPL-2.0"},
+             # a name alone, another version and licensed drivers are no notices
+             "She studied at MIT later, and wrote the GPL for later": set(), "MIT, or sooner or later": set(), "License: GPL-2.1": set(), "a licensed driver, licensed as such": set(),
+             "admit licensed": set(), "license: none": set(), "licensed": set(), "": set(), None: set()}
+    assert names(spark, dict(enumerate(texts))) == dict(enumerate(texts.values()))
+    assert names(spark, {1: prose(30_000, 1) + " MIT licensed " + prose(30_000, 2)}) == {1: {"MIT"}}

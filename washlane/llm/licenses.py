@@ -12,6 +12,10 @@ Notices of related licences differ in a word or a digit only. So a document must
 also have the phrases that tell a licence from its relatives, as far apart as in
 the licence text: the name from one notice and the version from another do not
 make a third licence.
+
+Notices of fewer than five words, such as ``SPDX-License-Identifier: MIT`` or
+"GPLv3 or later", have no runs. They are looked for next to the words that make
+a licence's name a notice.
 """
 
 from __future__ import annotations
@@ -117,6 +121,34 @@ for _short, _long in CREATIVE_COMMONS.items():
         TELLING[_license] = [_plain(f"{part.split('-')[-1]} {_version}") for part in (_name, _short)]
         LICENSES += [(_license, f"Creative Commons {_name} {_version}"), (_license, f"under CC {_short} {_version}"), (_license, f"CC {_short} {_version} License")]
 
+#: What makes a licence's name a notice, if the name stands next to it.
+CUES = r"(?i)licen[sc]e(?:d\b|(?:-identifier)?[\"']?[ \t]*[:=])|or (?:\(at your option\) )?(?:any )?later\b"
+NOTICE_CHARS = 120  # read on either side of a cue
+
+
+def _short_name(name: str) -> str:
+    """``gpl3`` for GPL-3.0; ``_named`` gives the same for GPLv3 and GPL version 3."""
+    return re.sub(r"[-.]", "", name.lower().removesuffix(".0"))
+
+
+def _named(text: Column, names: list[str]) -> Column:
+    """The licences of ``names`` that ``text`` names next to a cue, as short names."""
+    parts = [[re.escape(part.removesuffix(".0")) + (r"(?:\.0)?" if part.endswith(".0") else "") for part in name.split("-")]
+             for name in sorted(names, key=len, reverse=True)]
+    between = r"(?:[- ]|,? licen[sc]e,? )?(?:version |v\.? ?)?"
+    name = rf"\b(?:{'|'.join(between.join(p) for p in parts)})(?!\w|[-.]\d)"
+    item = rf"\(*{name}(?:-only|-or-later|\+)?(?: with [\w.-]+)?\)*"
+    listed = rf"(?i)^[\s\"'\[]*(?:(?:under|as) )?(?:the )?({item}(?: (?:and|or) {item})*)"
+
+    def notices(pieces: Column) -> Column:  # a cue stands between any two pieces
+        after = F.transform(F.slice(pieces, 2, F.size(pieces)), lambda p: F.regexp_extract(F.left(p, F.lit(NOTICE_CHARS)), listed, 1))
+        before = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda p: F.regexp_extract(
+            F.right(p, F.lit(NOTICE_CHARS)), rf"(?i)({name})[-\s,(]*$", 1))
+        return F.concat(before, after)
+    found = F.flatten(F.transform(F.array(F.split(text, CUES)), notices))  # an array of one, so that the text is split once
+    found = F.flatten(F.transform(found, lambda n: F.regexp_extract_all(n, F.lit(f"(?i){name}"), F.lit(0))))
+    return F.transform(found, lambda n: F.regexp_replace(F.lower(n), r"\.0$|licen[sc]e|version|[-\s.,v]", ""))
+
 
 def _telling_places(license_name: str, text: str) -> list[list[int]]:
     """For each telling phrase in a licence text, the numbers of the word runs that hold all of it."""
@@ -169,11 +201,12 @@ def license_notices(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES,
     """(``key``, license, share) for each licence that a document quotes or names.
 
     ``share`` is the highest share of a licence text's word runs found in the
-    document, from ``LEAST_SHARE`` on; its telling phrases must be there too. Rows that share a key are reported
-    together. Texts without a match, NULL ones included, give no row.
+    document, from ``LEAST_SHARE`` on; its telling phrases must be there too. A
+    short notice counts as 1. Rows that share a key are reported together. Texts without a match, NULL ones included, give no row.
     """
     spark = docs.sparkSession
-    rows = [(number, name, body, _telling_places(name, body)) for number, (name, body) in enumerate(licenses)]
+    names = sorted({name for name, _ in licenses})  # each also stands for its short notices, as a text without runs
+    rows = [(number, name, body, _telling_places(name, body)) for number, (name, body) in enumerate([*licenses, *((n, "") for n in names)])]
     templates = _word_runs(spark.createDataFrame(rows, "_number int, license string, _text string, _places array<array<int>>"), "_text")
     places = F.transform("_runs", lambda run, at: F.struct(run.alias("run"), at.alias("at")))
     telling = F.transform("_places", lambda phrase: F.transform(phrase, lambda k: F.get(places, k)))
@@ -184,13 +217,17 @@ def license_notices(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES,
         for value in row["_hashes"]:
             owners[value].append(row["_number"])
 
-    texts = _word_runs(docs.select(F.col(key), F.col(text).alias("_text")), "_text").drop("_text")
+    short = F.transform(_named(F.col(text), names), lambda n: F.array_position(_constant([_short_name(n) for n in names], "string"), n).cast("int"))
+    short = F.transform(F.filter(short, lambda at: at > 0), lambda at: at + len(licenses) - 1)
+    texts = docs.select(F.col(key), F.coalesce(short, F.array().cast("array<int>")).alias("_short"), F.col(text).alias("_text"))
+    texts = _word_runs(texts, "_text").drop("_text")
     # no filter on the runs here: pushed down to the scan, it would split the text anew for every run
     texts = _with_window_hashes(texts.withColumn("_runs", F.filter(places, lambda r: r["run"].isin(*sorted(known)))))
     hashes, numbers = _constant(list(owners), "long"), _constant([" ".join(map(str, n)) for n in owners.values()], "string")
     alike = F.transform(F.array_intersect("_hashes", hashes), lambda h: F.split(F.get(numbers, F.array_position(hashes, h).cast("int") - 1), " ").cast("array<int>"))
-    found = texts.select(key, "_runs", F.explode_outer(F.array_distinct(F.flatten(alike))).alias("_number"))
+    found = texts.select(key, "_runs", F.explode_outer(F.array_union(F.flatten(alike), "_short")).alias("_number"))
     matched = found.join(F.broadcast(templates.drop("_runs")), "_number")
     share = F.size(F.array_intersect("_all", F.transform("_runs", lambda r: r["run"]))) / F.size("_all")
+    share = F.when(F.size("_all") == 0, 1.0).otherwise(share)
     return (matched.withColumn("share", share).where((F.col("share") >= LEAST_SHARE) & _tells("_runs", "_telling"))
             .groupBy(key, "license").agg(F.max("share").alias("share")))
