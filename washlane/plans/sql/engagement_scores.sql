@@ -1,29 +1,18 @@
--- Recency-weighted use of active plans against their caps (plan 4 read as 30), per customer.
-WITH plan AS (
-    SELECT plan_id, CASE WHEN plan_id = 4 THEN 30 ELSE max_visit_per_month END AS cap FROM service_plan
-), m AS (
-    SELECT CAST(product(DISTINCT cap) AS BIGINT) AS l FROM plan
-), act AS (
-    SELECT s.subscription_id, s.customer_id, s.vehicle_id, p.cap
-    FROM subscription s JOIN plan p ON p.plan_id = s.plan_id
-    WHERE s.is_active = 1
-), vv AS (
-    SELECT DISTINCT visit_id, subscription_id, visit_date FROM visit
-), g AS (
-    SELECT a.customer_id, a.vehicle_id, a.cap, count(vv.visit_id) AS n, max(vv.visit_date) AS last
-    FROM act a LEFT JOIN vv ON vv.subscription_id = a.subscription_id
-    GROUP BY 1, 2, 3
-), w AS (
-    SELECT *, CASE WHEN last >= TIMESTAMP '2025-06-04 00:00:00' THEN 100
-                   WHEN last >= TIMESTAMP '2025-05-27 00:00:00' THEN 75 ELSE 50 END AS w10
-    FROM g
-), sc AS (
-    SELECT customer_id, CAST(sum(n * (m.l // cap) * w10) AS HUGEINT) AS num,
-           count(vehicle_id) AS groups, any_value(m.l) AS l
-    FROM w, m GROUP BY customer_id
-)
-SELECT sc.customer_id, c.city_id,
-       CAST(CASE WHEN groups > 0
-                 THEN ((200 * num + 10 * l * groups) // (20 * l * groups)) / 100.0 END AS DECIMAL(38, 2))
-           AS engagement_score
-FROM sc JOIN wash_customer c ON c.customer_id = sc.customer_id
+-- Use of active plans against their caps, weighted by how recent the last wash is, per customer.
+-- ``points`` are tenths of the weighted use in units of a common multiple of all caps, so that sums stay whole numbers.
+SELECT customer_id, any_value(city_id) AS city_id,
+       CAST(if(count(vehicle_id) > 0, (200 * sum(points) + 10 * any_value(unit) * count(vehicle_id))
+                                      // (20 * any_value(unit) * count(vehicle_id)), NULL) / 100.0 AS DECIMAL(38, 2)) AS engagement_score
+FROM (
+    SELECT sub.customer_id, sub.vehicle_id, unit,
+           count(DISTINCT wash.visit_id) * (unit // cap)
+               * if(max(wash.visit_date) >= TIMESTAMP '2025-06-04', 100, if(max(wash.visit_date) >= TIMESTAMP '2025-05-27', 75, 50)) AS points
+    FROM subscription sub
+    JOIN (SELECT plan_id, if(plan_id = 4, 30, max_visit_per_month) AS cap FROM service_plan) allowance USING (plan_id)
+    CROSS JOIN (SELECT CAST(product(DISTINCT if(plan_id = 4, 30, max_visit_per_month)) AS BIGINT) AS unit FROM service_plan) common
+    LEFT JOIN visit wash ON wash.subscription_id = sub.subscription_id
+    WHERE sub.is_active = 1
+    GROUP BY sub.customer_id, sub.vehicle_id, cap, unit
+) vehicle_use
+JOIN wash_customer USING (customer_id)
+GROUP BY customer_id

@@ -1,17 +1,13 @@
 -- Use of each actively subscribed vehicle against its cap: Low below a quarter, High above a half.
-WITH plan AS (
-    SELECT plan_id, CASE WHEN plan_id = 4 THEN 30 ELSE max_visit_per_month END AS cap FROM service_plan
-), act AS (
-    SELECT s.subscription_id, s.customer_id, s.vehicle_id, p.cap
-    FROM subscription s JOIN plan p ON p.plan_id = s.plan_id
-    WHERE s.is_active = 1 AND s.customer_id IN (SELECT customer_id FROM wash_customer)
-), vv AS (
-    SELECT DISTINCT visit_id, subscription_id FROM visit
-), g AS (
-    SELECT a.customer_id, a.vehicle_id, a.cap, count(*) AS n
-    FROM act a JOIN vv ON vv.subscription_id = a.subscription_id
-    GROUP BY 1, 2, 3
-)
-SELECT g.customer_id, c.first_name || ' ' || c.last_name AS full_name, g.vehicle_id,
-       CASE WHEN 4 * n < cap THEN 'Low' WHEN 2 * n > cap THEN 'High' ELSE 'Medium' END AS visit_frequency
-FROM g JOIN wash_customer c ON c.customer_id = g.customer_id
+-- Visits are counted per subscription first; subscriptions of one vehicle with equal caps are then added up.
+SELECT sub.customer_id,
+       any_value(who.first_name || ' ' || who.last_name) AS full_name,
+       sub.vehicle_id,
+       ['Low', 'Medium', 'High'][1 + CAST(4 * sum(used.washes) >= allowance.cap AS INTEGER)
+                                   + CAST(2 * sum(used.washes) > allowance.cap AS INTEGER)] AS visit_frequency
+FROM (SELECT subscription_id, count(DISTINCT visit_id) AS washes FROM visit GROUP BY subscription_id) used
+JOIN subscription sub USING (subscription_id)
+JOIN wash_customer who USING (customer_id)
+JOIN (SELECT plan_id, if(plan_id = 4, 30, max_visit_per_month) AS cap FROM service_plan) allowance USING (plan_id)
+WHERE sub.is_active = 1
+GROUP BY sub.customer_id, sub.vehicle_id, allowance.cap
