@@ -11,11 +11,12 @@ large its file is.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 CRLF = "\r\n"
 FIRST_LINE = "WARC/1.1" + CRLF
@@ -25,8 +26,10 @@ SEGMENT_CHARS = 65_536
 RECORDS_PER_FILE = 20_000
 LEAST_SHARED_BYTES = 100  # shorter payloads are always written out
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-SEGMENT = ("page_id long, record_type string, refers_to long, stated_bytes long, stated_digest string, origin string, "
-           "number int, total long, block binary")
+HEAD = [("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("stated_bytes", pa.int64()),
+        ("stated_digest", pa.string())]
+SEGMENT = pa.schema([*HEAD, ("origin", pa.string()), ("number", pa.int32()), ("total", pa.int64()), ("block", pa.binary())])
+PAGE = pa.schema([*HEAD, ("copies", pa.int64()), ("payload", pa.binary())])
 
 
 def _pieces(text: str, size: int) -> list[str]:
@@ -163,24 +166,29 @@ def dechunked(block: bytes) -> bytes:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id, record_type, refers_to, payload, payload_bytes, payload_digest), one row per page written.
 
-    Segments of a record meet by origin and digest. A record whose segments do
-    not add up to its stated length, or whose payload does not have its stated
-    digest, fails the job. Revisits have a NULL payload; their length and digest
-    are those of the page they refer to. Rows written twice come back twice.
+    Segments of a record meet by origin and digest; records in one piece are not
+    shuffled. A record whose segments do not add up to its stated length, or whose
+    payload does not have its stated digest, fails the job. Revisits have a NULL
+    payload; their length and digest are those of the page they refer to. Rows
+    written twice come back twice.
     """
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                            ("stated_bytes", pa.int64()), ("stated_digest", pa.string()), ("origin", pa.string()),
-                            ("number", pa.int32()), ("total", pa.int64()), ("block", pa.binary())])
-        pieces = ((file.as_py(), piece.as_py()) for batch in batches for file, piece in zip(*batch.columns, strict=True))
-        rows, size = [], 0
-        for record in parse_archives(pieces):
-            rows.append(record)
-            size += len(record["block"])
-            if size > 4_000_000:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    def reader(whole: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Reads the pages that are whole records, or the segments of all others."""
+        schema = PAGE if whole else SEGMENT
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = ((file.as_py(), piece.as_py()) for batch in batches for file, piece in zip(*batch.columns, strict=True))
+            rows, size = [], 0
+            for record in parse_archives(pieces):
+                if (record["number"] == 1 and record["total"] == len(record["block"])) != whole:
+                    continue
+                rows.append(record | {"copies": 1, "payload": dechunked(record["block"])} if whole else record)
+                size += len(record["block"])
+                if size > 4_000_000:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
+        return read
 
     def payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,15 +203,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     pieces = (spark.read.option("pathGlobFilter", "*.gz").option("lineSep", BETWEEN).text(folder)
               .select("_metadata.file_path", F.col("value").cast("binary").alias("piece")))
-    records = (pieces.mapInArrow(segments, SEGMENT).groupBy("origin", "stated_digest").agg(
+    records = (pieces.mapInArrow(reader(whole=False), from_arrow_schema(SEGMENT)).groupBy("origin", "stated_digest").agg(
         F.min("page_id").alias("page_id"), F.max("record_type").alias("record_type"),
         F.max("refers_to").alias("refers_to"), F.max("stated_bytes").alias("stated_bytes"),
         F.max("total").alias("total"), F.count_if(F.col("number") == 1).alias("copies"),
         F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts")))
-    whole = records.select("page_id", "record_type", "refers_to", "stated_bytes", "stated_digest", "copies", "total",
-                           "parts").mapInArrow(
-        payloads, "page_id long, record_type string, refers_to long, stated_bytes long, stated_digest string, "
-                  "copies long, payload binary")
+    joined = records.select("page_id", "record_type", "refers_to", "stated_bytes", "stated_digest", "copies", "total",
+                            "parts").mapInArrow(payloads, from_arrow_schema(PAGE))
+    whole = pieces.mapInArrow(reader(whole=True), from_arrow_schema(PAGE)).unionByName(joined)
     digest = F.sha2("payload", 256)
     wrong = (F.col("record_type") == "response") & (digest != F.col("stated_digest"))
     return whole.select(
