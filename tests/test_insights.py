@@ -193,7 +193,7 @@ def test_churn_model_beats_base_rate_on_later_periods(spark, mid_dir):
     periods = models.period_features(t["subscription"], t["service_plan"], t["visit"], test_until)
     later = models.labelled_periods(periods, t["subscription"], test_until).where(F.col("end_date") > F.lit(train_until))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(later))
-    assert auc > 0.55
+    assert auc > 0.62  # 0.642 when last measured
 
 
 def test_churn_propensity_scores_current_periods(spark, small_dir):
