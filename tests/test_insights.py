@@ -13,7 +13,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.tables import d, frame, ts
-from washlane.operators import identity, models, sentiment, sketches
+from washlane.operators import common, identity, models, sentiment, sketches
 from washlane.sources.tables import read_tables, table_path
 
 AS_OF = d("2025-06-11")
@@ -238,3 +238,9 @@ def test_forecast_counts_empty_months_as_zero(spark):
 def test_few_payers_are_counted_exactly(spark, payers):
     paid = frame(spark, "payment", [dict(payment_id=k, customer_id=k % payers, payment_date=ts("2025-01-05 00:00:00")) for k in range(3 * payers)])
     assert [r["payers"] for r in sketches.approx_distinct_payers_monthly(paid).collect()] == [payers]
+
+
+def test_rows_of_well_compressed_ids_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_PART", 100)
+    rows = common.spread(spark.range(1000), "id")
+    assert rows.groupBy("id").count().select(F.spark_partition_id().alias("part")).distinct().count() == 11

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_PART = 1_000_000
+
 
 def distinct_by_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per ``key`` for a table whose rows sharing a key are exact copies.
@@ -17,6 +19,15 @@ def distinct_by_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
     return df.select(*cols).distinct()
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` over parts of about ``ROWS_PER_PART`` rows each.
+
+    Spark sizes partitions by their compressed bytes. Ids compress so well that
+    one partition could hold more rows than a task can count or sort in memory.
+    """
+    return df.repartition(df.count() // ROWS_PER_PART + 1, *keys)
+
+
 def plan_caps(plan: DataFrame, cap_overrides: dict[int, int] | None = None) -> DataFrame:
     """Plans with their effective monthly cap and an exact integer weight factor.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from washlane.functions.calendar import add_months, as_date, date_lit
+from washlane.operators.common import spread
 from washlane.sources.schema import ALLOWED_CAPS, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, SCHEMAS, TABLES, primary_key
 from washlane.sources.tables import coerced
 
@@ -46,7 +47,7 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
         if table not in tables:
             continue
         key = primary_key(table)
-        counted = tables[table].groupBy(F.col(key).alias("row_key")).agg(F.count(F.lit(1)).alias("occurrences"))
+        counted = spread(tables[table].select(F.col(key).alias("row_key")), "row_key").groupBy("row_key").agg(F.count(F.lit(1)).alias("occurrences"))
         frames.append(counted.where(F.col("row_key").isNull() | (F.col("occurrences") > 1))
                       .select(F.lit(table).alias("table_name"), F.lit(f"{table}_pkey").alias("constraint_name"),
                               "row_key", "occurrences"))
