@@ -185,23 +185,24 @@ def integrity_summary(tables: dict[str, DataFrame], as_of) -> DataFrame:
             frames.append(counted.select(F.explode(F.array(*[
                 F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
                          F.col(name).alias("violations")) for name in rules])).alias("r")).select("r.*"))
-    keys = (_union([tables[t].select(F.lit(t).alias("table_name"), F.col(primary_key(t)).alias("k")) for t in present])
-            .groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("_n")))
-    frames.append(keys.where(F.col("k").isNull() | (F.col("_n") > 1))
-                  .groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+    keys = (spread(_union([tables[t].select(F.lit(TABLES.index(t)).alias("parent"), F.col(primary_key(t)).alias("ref_key")) for t in present]),
+                   "parent", "ref_key").groupBy("parent", "ref_key").agg(F.count(F.lit(1)).alias("_n")))
+    frames.append(keys.where(F.col("ref_key").isNull() | (F.col("_n") > 1))
+                  .groupBy("parent").agg(F.count(F.lit(1)).alias("violations"))
+                  .withColumn("table_name", F.array(*[F.lit(t) for t in TABLES])[F.col("parent")])
                   .select("table_name", F.concat("table_name", F.lit("_pkey")).alias("constraint_name"),
                           "violations"))
     checked = [fk for fk in FOREIGN_KEYS if fk[0] in tables and fk[2] in tables]
     if checked:
-        refs = _union([tables[child].select(F.lit(child).alias("table_name"), F.explode(F.array(*[
-            F.struct(F.lit(f"{child}_{column}_fkey").alias("constraint_name"), F.lit(parent).alias("parent"),
-                     F.col(column).alias("ref_key")) for c, column, parent, _ in checked if c == child])).alias("r"))
-            for child in dict.fromkeys(fk[0] for fk in checked)]).select("table_name", "r.*")
-        per_value = (refs.where(F.col("ref_key").isNotNull()).groupBy("table_name", "constraint_name", "parent", "ref_key")
+        refs = _union([tables[child].select(F.explode(F.array(*[
+            F.struct(F.lit(FOREIGN_KEYS.index(fk)).alias("fk"), F.lit(TABLES.index(fk[2])).alias("parent"), F.col(fk[1]).alias("ref_key"))
+            for fk in checked if fk[0] == child])).alias("r")).select("r.*") for child in dict.fromkeys(fk[0] for fk in checked)])
+        per_value = (spread(refs.where(F.col("ref_key").isNotNull()), "parent", "ref_key").groupBy("fk", "parent", "ref_key")
                      .agg(F.count(F.lit(1)).alias("_n")))
-        parents = keys.select(F.col("table_name").alias("parent"), F.col("k").alias("ref_key"))
-        frames.append(per_value.join(parents, ["parent", "ref_key"], "left_anti")
-                      .groupBy("table_name", "constraint_name").agg(F.sum("_n").alias("violations")))
+        rule = F.array(*[F.struct(F.lit(child).alias("table_name"), F.lit(f"{child}_{column}_fkey").alias("constraint_name"))
+                         for child, column, _, _ in FOREIGN_KEYS])[F.col("fk")]
+        frames.append(per_value.join(keys.select("parent", "ref_key"), ["parent", "ref_key"], "left_anti")
+                      .groupBy("fk").agg(F.sum("_n").alias("violations")).select(rule.alias("r"), "violations").select("r.*", "violations"))
     summary = _union(frames)
     return summary.select("table_name", "constraint_name", F.col("violations").cast("long")).where(
         F.col("violations") > 0)
