@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from washlane.functions.calendar import add_months, date_lit, month_index, month_of, month_start, ts_lit
 from washlane.functions.text import feedback_key
+from washlane.operators.common import spread
 
 DAY_MICROS = 86_400_000_000.0
 
@@ -35,9 +36,9 @@ def visit_gap_stats(visit: DataFrame) -> DataFrame:
     is sorted in one task: first within each (vehicle, day), then across the
     days of a vehicle, using one summary row per (vehicle, day).
     """
-    v = (distinct_visits(visit, "vehicle_id", "visit_date")
-         .where(F.col("vehicle_id").isNotNull() & F.col("visit_date").isNotNull())
-         .withColumn("day", F.col("visit_date").cast("date")))
+    washes = (visit.where(F.col("vehicle_id").isNotNull() & F.col("visit_date").isNotNull())
+              .select("visit_id", "vehicle_id", "visit_date", F.col("visit_date").cast("date").alias("day")))
+    v = spread(washes, "vehicle_id", "day").distinct()  # copies of a visit share its vehicle and day
     in_day = Window.partitionBy("vehicle_id", "day").orderBy("visit_date")
     gaps = v.withColumn("gap", F.timestamp_diff("MICROSECOND", F.lag("visit_date").over(in_day), F.col("visit_date")))
     days = gaps.groupBy("vehicle_id", "day").agg(
