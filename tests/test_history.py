@@ -36,3 +36,8 @@ def test_a_batch_that_runs_twice_counts_once(spark, scratch_dir):
     assert [got[m, "visit_subscription_id_fkey"] for m in (1, 2)] == [(3, 2), (4, 1)]  # both references to 6 are mended
     assert [got[m, "visit_store_id_fkey"] for m in (1, 2)] == [(2, 1), (3, 1)]
     assert got[2, "payment_customer_id_fkey"] == (0, 0)
+
+
+def test_visits_meet_the_periods_once(spark):
+    rows = history.rebooked_visits(frame(spark, "visit", []), frame(spark, "subscription", []).repartition(2))
+    assert rows._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 1

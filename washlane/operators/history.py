@@ -42,7 +42,9 @@ def rebooked_visits(visit: DataFrame, subscription: DataFrame) -> DataFrame:
     A visit keeps its subscription if that one fits ('kept'); otherwise it moves to
     the fitting one that started last, ties going to the highest id ('moved').
     Without any it stays as it is ('open'). Periods are matched by vehicle and
-    month, so a vehicle's long history is not compared with all its visits.
+    month, so a vehicle's long history is not compared with all its visits. The
+    visits then meet the periods of their vehicle and day once, and copies are
+    removed where they lie, so the wide rows are moved only once.
     """
     fits = (F.col("start_date") <= F.col("day")) & (F.col("day") < F.col("end_date"))
     periods = subscription.where("end_date > start_date AND vehicle_id IS NOT NULL")
@@ -50,11 +52,11 @@ def rebooked_visits(visit: DataFrame, subscription: DataFrame) -> DataFrame:
         month_of("start_date"), month_of(F.date_sub("end_date", 1)), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     wash_days = visit.where("vehicle_id IS NOT NULL").select("vehicle_id", day_of("visit_date").alias("day")).distinct()
     covering = (wash_days.withColumn("month", month_of("day")).join(by_month, ["vehicle_id", "month"]).where(fits)
-                .groupBy("vehicle_id", "day").agg(F.max(F.struct("start_date", "subscription_id"))["subscription_id"].alias("covering")))
-    own = periods.select(F.col("subscription_id").alias("old_subscription_id"), F.col("vehicle_id").alias("own_vehicle"), "start_date", "end_date")
-    rows = (dedupe_rows(visit).withColumnRenamed("subscription_id", "old_subscription_id").withColumn("day", day_of("visit_date"))
-            .join(own, "old_subscription_id", "left").join(covering, ["vehicle_id", "day"], "left"))
-    kept = F.coalesce((F.col("own_vehicle") == F.col("vehicle_id")) & fits, F.lit(False))
+                .groupBy("vehicle_id", "day").agg(F.max(F.struct("start_date", "subscription_id"))["subscription_id"].alias("covering"),
+                                                  F.collect_set("subscription_id").alias("fitting")))  # the few that overlap on a day
+    rows = (visit.withColumnRenamed("subscription_id", "old_subscription_id").withColumn("day", day_of("visit_date"))
+            .join(covering, ["vehicle_id", "day"], "left"))
+    kept = F.coalesce(F.array_contains("fitting", F.col("old_subscription_id")), F.lit(False))
     rows = rows.withColumn("outcome", F.when(kept, "kept").when(F.col("covering").isNotNull(), "moved").otherwise("open"))
     booked = F.when(F.col("outcome") == "moved", F.col("covering")).otherwise(F.col("old_subscription_id"))
-    return rows.withColumn("subscription_id", booked).select(*visit.columns, "old_subscription_id", "outcome")
+    return dedupe_rows(rows.withColumn("subscription_id", booked).select(*visit.columns, "old_subscription_id", "outcome", "day")).drop("day")
