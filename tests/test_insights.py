@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import d, frame, ts
 from washlane.operators import common, identity, models, sentiment, sketches
+from washlane.session import stored
 from washlane.sources.tables import read_tables, table_path
 
 AS_OF = d("2025-06-11")
@@ -244,3 +245,12 @@ def test_rows_of_well_compressed_ids_are_spread_by_their_number(spark, monkeypat
     monkeypatch.setattr(common, "ROWS_PER_PART", 100)
     rows = common.spread(spark.range(1000), "id")
     assert rows.groupBy("id").count().select(F.spark_partition_id().alias("part")).distinct().count() == 11
+
+
+def test_churn_features_are_built_once(spark, small_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(models, "stored", lambda df, job: kept.append(job) or stored(df, job))
+    t = read_tables(spark, small_dir)
+    scored = models.churn_propensity(t["subscription"], t["service_plan"], t["visit"], AS_OF)
+    assert kept == ["churn_periods", "churn_labels"]
+    assert "visit.parquet" not in " ".join(scored.inputFiles())
