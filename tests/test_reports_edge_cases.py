@@ -265,3 +265,8 @@ def test_early_payments_hand_worked(spark):
     got = {r["payment_method_id"]: tuple(r) for r in out}
     assert got == {1: (d("2025-03-01"), 1, "Card", 2, 1, Decimal(100), 1.0),
                    None: (d("2025-03-01"), None, None, 1, 1, Decimal(50), 1.0)}
+
+
+def test_fleet_figures_are_gathered_without_joining_them(spark):
+    out = segmentation.fleet_accounts(*[frame(spark, t, []) for t in ("wash_customer", "vehicle", "subscription", "service_plan", "payment", "visit")])
+    assert out._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 2  # names of owners and plans

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from washlane.functions.numeric import percent_label, round_ratio
 from washlane.functions.text import full_name_strict
 from washlane.operators.behavior import visits_per_subscription
 from washlane.operators.common import multi_vehicle_owners, plan_caps, with_next
+from washlane.session import stored
 
 
 def plan_mix(subscription: DataFrame, plan: DataFrame, formatted: bool = True) -> DataFrame:
@@ -266,12 +268,13 @@ def fleet_accounts(customer: DataFrame, vehicle: DataFrame, subscription: DataFr
     (distinct ids); the plan most of those subscriptions are on (ties go to the
     lowest plan id); revenue from their distinct payments and its share of all
     payment revenue; distinct visits of their vehicles and visits per vehicle.
-    Every figure is aggregated per owner before the joins, which therefore see
-    one row per owner; the revenue total is a scalar subquery.
+    The owners are found first and stored, as every figure needs them. Each figure
+    is aggregated per owner and stored too: one task working on all of them would
+    hold the memory of every step at once. The revenue total is a scalar subquery.
     """
-    fleet = (vehicle.where(F.col("customer_id").isNotNull())
-             .groupBy("customer_id").agg(F.countDistinct("vehicle_id").alias("vehicles"))
-             .where(F.col("vehicles") >= min_vehicles))
+    fleet = stored(vehicle.where(F.col("customer_id").isNotNull())
+                   .groupBy("customer_id").agg(F.countDistinct("vehicle_id").alias("vehicles"))
+                   .where(F.col("vehicles") >= min_vehicles), "fleet_owners")
     subs = (subscription.where(F.col("customer_id").isNotNull() & F.col("subscription_id").isNotNull())
             .join(fleet.select("customer_id"), "customer_id", "left_semi"))
     counts = (subs.groupBy("customer_id", "subscription_id")
@@ -281,21 +284,22 @@ def fleet_accounts(customer: DataFrame, vehicle: DataFrame, subscription: DataFr
     per_plan = (subs.where(F.col("plan_id").isNotNull()).select("customer_id", "plan_id", "subscription_id").distinct()
                 .groupBy("customer_id", "plan_id").agg(F.count(F.lit(1)).alias("_n")))
     top = (per_plan.groupBy("customer_id").agg(F.max(F.struct("_n", (-F.col("plan_id")).alias("_neg"))).alias("_top"))
-           .select("customer_id", (-F.col("_top._neg")).alias("plan_id"))
-           .join(plan.select("plan_id", F.col("plan_name").alias("top_plan_name")), "plan_id", "left")
-           .select("customer_id", "top_plan_name"))
+           .select("customer_id", (-F.col("_top._neg")).alias("plan_id")))
     paid = payment.select("payment_id", "customer_id", "amount").distinct()
     total = paid.select(F.sum("amount").cast("double")).scalar()
     revenue = (paid.join(fleet.select("customer_id"), "customer_id", "left_semi")
                .groupBy("customer_id").agg(F.sum("amount").alias("revenue")))
     owned = (vehicle.where(F.col("vehicle_id").isNotNull()).select("customer_id", "vehicle_id").distinct()
              .join(fleet.select("customer_id"), "customer_id", "left_semi"))
-    visits = (visit.where(F.col("vehicle_id").isNotNull()).select("visit_id", "vehicle_id").distinct()
+    visits = (visit.where(F.col("vehicle_id").isNotNull()).select("visit_id", "vehicle_id")
               .join(owned, "vehicle_id").select("customer_id", "visit_id").distinct()
               .groupBy("customer_id").agg(F.count("visit_id").alias("visits")))
     people = customer.select("customer_id", full_name_strict().alias("full_name"))
-    out = (fleet.join(people, "customer_id", "left").join(counts, "customer_id", "left")
-           .join(top, "customer_id", "left").join(revenue, "customer_id", "left").join(visits, "customer_id", "left"))
+    figures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                     [fleet, *[stored(figure, "fleet_figures") for figure in (counts, top, revenue, visits)]])
+    owners = figures.groupBy("customer_id").agg(*[F.max(c).alias(c) for c in figures.columns if c != "customer_id"])
+    out = (owners.join(people, "customer_id", "left")
+           .join(plan.select("plan_id", F.col("plan_name").alias("top_plan_name")), "plan_id", "left"))
     revenue_col = F.coalesce("revenue", F.lit(0).cast("decimal(29,0)"))
     visits_col = F.coalesce("visits", F.lit(0)).cast("long")
     return out.select(
