@@ -217,3 +217,12 @@ def test_amount_over_nineteen_digits_does_not_fit(spark):
                                  "payment_id string, amount string")
     got = [(r["constraint_name"], r["row_key"]) for r in integrity.type_violations(text, "payment").collect()]
     assert got == [("payment_amount_type", 2)]
+
+
+def test_references_to_large_parents_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "ROWS_PER_PART", 2)
+    tables = {"store": frame(spark, "store", [dict(store_id=1)]), "vehicle": frame(spark, "vehicle", [dict(vehicle_id=i) for i in (1, 2, 3)]),
+              "visit": frame(spark, "visit", [dict(visit_id=i, vehicle_id=v, store_id=s) for i, v, s in [(1, 1, 1), (2, 9, 1), (2, 9, 1), (3, None, 8), (4, 3, None)]])}
+    found = integrity.foreign_key_violations(tables)
+    assert found._jdf.queryExecution().analyzed().toString().count("RepartitionByExpression [ref_key") == 2  # vehicles and what refers to them
+    assert sorted(map(tuple, found.collect())) == [("visit", "visit_store_id_fkey", 3, 8), *[("visit", "visit_vehicle_id_fkey", 2, 9)] * 2]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from washlane.functions.calendar import add_months, as_date, date_lit
-from washlane.operators.common import spread
+from washlane.operators.common import ROWS_PER_PART, spread
 from washlane.sources.schema import ALLOWED_CAPS, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, SCHEMAS, TABLES, primary_key
 from washlane.sources.tables import coerced
 
@@ -140,16 +140,23 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row, over all foreign keys.
 
-    Each child is joined once with each parent; Spark broadcasts the small
-    parents, so references to a busy store never gather in one task.
+    Each child is joined once with each parent. Parents of up to ``ROWS_PER_PART``
+    rows are broadcast, so references to a busy store never gather in one task.
+    For larger ones both sides are dealt by key over parts of about that many rows.
     """
     frames = []
+    rows = {t: tables[t].count() for t in TABLES if t in tables}
     for child, column, parent, parent_key in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         refs = tables[child].where(F.col(column).isNotNull()).select(
             F.col(primary_key(child)).alias("row_key"), F.col(column).alias("ref_key"))
         known = tables[parent].select(F.col(parent_key).alias("ref_key"))
+        if rows[parent] > ROWS_PER_PART:
+            parts = max(rows[child], rows[parent]) // ROWS_PER_PART + 1
+            refs, known = refs.repartition(parts, "ref_key"), known.repartition(parts, "ref_key")
+        else:
+            known = F.broadcast(known)
         frames.append(refs.join(known, "ref_key", "left_anti").select(
             F.lit(child).alias("table_name"), F.lit(f"{child}_{column}_fkey").alias("constraint_name"), "row_key", "ref_key"))
     return _union(frames)
