@@ -38,6 +38,24 @@ def test_a_batch_that_runs_twice_counts_once(spark, scratch_dir):
     assert got[2, "payment_customer_id_fkey"] == (0, 0)
 
 
+def test_a_batch_moves_keys_and_references_once(spark, scratch_dir, monkeypatch):
+    plans, commit = [], reference_audit.replace_part
+
+    def watched(session, root, rows, name):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        commit(session, root, rows, name)
+
+    monkeypatch.setattr(reference_audit, "replace_part", watched)
+    complete = {name: frame(spark, name, []) for name in ("wash_customer", "vehicle", "store", "service_plan", "payment_method")}
+    for month, ids in [("2025-01-01", [None]), ("2025-02-01", [6, 6]), ("2025-03-01", [6])]:  # 6 is mended once, though it comes again
+        batch = {"payment": frame(spark, "payment", []), "subscription": frame(spark, "subscription", [dict(subscription_id=i) for i in ids]),
+                 "visit": frame(spark, "visit", [dict(visit_id=1, subscription_id=6 if month < "2025-02" else 8)])}
+        reference_audit.audit_batch(spark, scratch_dir, month, batch, complete)
+    counts = reference_audit.audit_counts(spark, scratch_dir).where("constraint_name = 'visit_subscription_id_fkey'").orderBy("month").collect()
+    assert [(r["checked"], r["broken"]) for r in counts] == [(1, 1), (2, 1), (3, 2)]
+    assert len(plans) == 3 and not any("Join " in plan for plan in plans)
+
+
 def test_visits_meet_the_periods_once(spark):
     rows = history.rebooked_visits(frame(spark, "visit", []), frame(spark, "subscription", []).repartition(2))
     assert rows._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 1

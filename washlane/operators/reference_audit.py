@@ -12,17 +12,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from washlane.functions.calendar import as_date
-from washlane.session import stored
-from washlane.sources.parts import part_folders, read_parts, replace_parts
+from washlane.sources.parts import part_folders, read_parts, replace_part
 from washlane.sources.schema import FOREIGN_KEYS, primary_key
 
 ARRIVING = ("payment", "subscription", "visit")
 CHECKED = [fk for fk in FOREIGN_KEYS if fk[0] in ARRIVING]
 STATE = "month date, kind string, name string, ref_key long, n long"
+NEVER, NOW, BEFORE = 0, 1, 2  # when the row of a key was received
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -43,30 +43,47 @@ def audit_batch(spark: SparkSession, root: str, month, batch: Mapping[str, DataF
     schema = spark.createDataFrame([], STATE).schema
     earlier = read_parts(spark, root, schema, {name for name in part_folders(spark, root)[1] if name < month.isoformat()})
 
-    refs = [batch[child].select(F.explode(F.array(*[F.struct(F.lit(_constraint(fk)).alias("name"), F.lit(fk[2]).alias("parent"), F.col(fk[1]).alias("ref_key"))
-                                                    for fk in CHECKED if fk[0] == child])).alias("r")).select("r.*") for child in ARRIVING]
-    per_value = _union(refs).where("ref_key IS NOT NULL").groupBy("name", "parent", "ref_key").agg(F.count(F.lit(1)).alias("n"))
-
-    before = earlier.where("kind = 'key'").select(F.col("name").alias("parent"), "ref_key")
-    parents = [t for t in ARRIVING if any(fk[2] == t for fk in CHECKED)]
-    arrived = _union([batch[t].select(F.lit(t).alias("parent"), F.col(primary_key(t)).alias("ref_key")) for t in parents]).distinct()
-    new = arrived.join(before, ["parent", "ref_key"], "left_anti")
-    fixed = _union([complete[t].select(F.lit(t).alias("parent"), F.col(primary_key(t)).alias("ref_key"))
-                    for t in sorted({fk[2] for fk in CHECKED} - set(parents))])
-
-    broken = per_value.join(_union([fixed, before, new]), ["parent", "ref_key"], "left_anti")
-    of_parent = F.create_map(*[F.lit(v) for fk in CHECKED for v in (_constraint(fk), fk[2])])
-    waiting = earlier.where("kind = 'broken'").select("name", of_parent[F.col("name")].alias("parent"), "ref_key", "n")
-    mended = waiting.join(new, ["parent", "ref_key"], "left_semi")
-    none = spark.createDataFrame([(_constraint(fk), 0) for fk in CHECKED], "name string, n long")  # so that each foreign key has a row
-    nothing = F.lit(None).cast("long")
-    checked = per_value.select("name", "n").unionByName(none).groupBy("name").agg(F.sum("n").alias("n"))
-    state = _union([rows.select(F.lit(month).alias("month"), F.lit(kind).alias("kind"), "name", "ref_key", "n") for kind, rows in [
-        ("key", new.select(F.col("parent").alias("name"), "ref_key", F.lit(1).cast("long").alias("n"))),
-        ("checked", checked.withColumn("ref_key", nothing)),
-        ("broken", broken), ("mended", mended)]])
-    # stored first: laying rows out by ranges reads them twice
-    replace_parts(spark, root, stored(state, "batch_audit"), F.lit(month.isoformat()), sort=("kind", "name", "ref_key"))
+    # every key and reference as (parent, ref_key, seen, ...), so that one grouping by key settles all of them
+    parents = sorted({fk[2] for fk in CHECKED})
+    arriving = [p for p in parents if p in ARRIVING]
+    tallies = [f"{kind}_{child}" for kind in ("used", "waiting") for child in ARRIVING]
+
+    def marked(rows: DataFrame, parent: Column, key: Column, seen: int, **counts: Column) -> DataFrame:
+        return rows.select(parent.alias("parent"), key.alias("ref_key"), F.lit(seen).alias("seen"),
+                           *[counts.get(t, F.lit(0)).cast("long").alias(t) for t in tallies])
+
+    def number(table: str) -> Column:
+        return F.lit(parents.index(table))
+
+    rows = [marked(complete[p], number(p), F.col(primary_key(p)), BEFORE) for p in parents if p not in arriving]
+    rows += [marked(batch[p], number(p), F.col(primary_key(p)), NOW) for p in arriving]
+    numbers = F.create_map(*[v for p in arriving for v in (F.lit(p), number(p))])
+    rows.append(marked(earlier.where("kind = 'key'"), numbers[F.col("name")], F.col("ref_key"), BEFORE))
+    for child in ARRIVING:
+        of_child = [fk for fk in CHECKED if fk[0] == child]
+        refs = batch[child].select(F.explode(F.array(*[F.struct(number(fk[2]).alias("parent"), F.col(fk[1]).alias("ref_key")) for fk in of_child])).alias("r")).select("r.*")
+        rows.append(marked(refs, F.col("parent"), F.col("ref_key"), NEVER, **{f"used_{child}": F.lit(1)}))
+        numbers = F.create_map(*[v for fk in of_child for v in (F.lit(_constraint(fk)), number(fk[2]))])
+        waiting = earlier.where((F.col("kind") == "broken") & F.col("name").isin([_constraint(fk) for fk in of_child]))
+        rows.append(marked(waiting, numbers[F.col("name")], F.col("ref_key"), NEVER, **{f"waiting_{child}": F.col("n")}))
+    by_key = (_union(rows).where("ref_key IS NOT NULL").groupBy("parent", "ref_key")
+              .agg(F.max("seen").alias("seen"), *[F.sum(t).alias(t) for t in tallies]).where(F.col("seen") < BEFORE))
+
+    def entry(kind: str, name: str, n: Column, holds: Column) -> Column:
+        return F.when(holds & (n > 0), F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"), n.cast("long").alias("n")))
+
+    new = F.col("seen") == NOW
+    entries = [entry("key", p, F.lit(1), new & (F.col("parent") == number(p))) for p in arriving]
+    for fk in CHECKED:
+        of_parent = F.col("parent") == number(fk[2])
+        entries += [entry("broken", _constraint(fk), F.col(f"used_{fk[0]}"), ~new & of_parent),
+                    entry("mended", _constraint(fk), F.col(f"waiting_{fk[0]}"), new & of_parent)]
+    changes = by_key.select("ref_key", F.explode(F.array_compact(F.array(*entries))).alias("e")).select("ref_key", "e.*")
+    checked = [batch[child].agg(*[F.count(fk[1]).alias(fk[1]) for fk in CHECKED if fk[0] == child])
+               .select(F.explode(F.array(*[F.struct(F.lit(_constraint(fk)).alias("name"), F.col(fk[1]).alias("n")) for fk in CHECKED if fk[0] == child])).alias("e"))
+               .select(F.lit(None).cast("long").alias("ref_key"), F.lit("checked").alias("kind"), "e.*") for child in ARRIVING]
+    state = _union([changes, *checked]).select(F.lit(month).alias("month"), "kind", "name", "ref_key", "n")
+    replace_part(spark, root, state, month.isoformat())
 
 
 def audit_counts(spark: SparkSession, root: str) -> DataFrame:
